@@ -1,0 +1,386 @@
+"""Daily and replay jobs that read the landed tables and keep their own tables.
+
+Each job works in a workspace below the session's shared folder (see
+``benchlake.session.shared_dir``) and is safe to repeat: replaced tables are
+published as new committed versions, and per-date history (ingestion verdicts,
+quality reports, merge counts) is written one date partition at a time, so a
+rerun or a restart after a stop leaves exactly one row per date.
+
+The functions taking (spark, root) run a job end to end in a fresh workspace,
+first bringing the workspace up to the day before the run date where the job
+assumes earlier dates are done.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from .. import preset, session
+from ..operators import audit, dimensions, flatten, gold, merge, quality, star, views
+from ..sources import documents, manifest, registry
+from ..sources.store import Warehouse
+from ..sources.tables import Tables
+
+# Dates merged per commit during a replay.
+REPLAY_CHUNK = 64
+
+EVENT_SCHEMA = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("pipeline_name", T.StringType()),
+    T.StructField("activity", T.StringType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("event_time", T.TimestampType()),
+    T.StructField("run_date", T.DateType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("error_message", T.StringType()),
+])
+
+
+class Job:
+    """One workspace with the input tables of a dataset folder."""
+
+    def __init__(self, spark: SparkSession, root: str, workspace: str | None = None, name: str = "job"):
+        self.spark = session.configure(spark)
+        self.tables = Tables(spark, root)
+        self.wh = Warehouse(spark, workspace or session.new_workspace(spark, name))
+
+    # Run history ---------------------------------------------------------------------
+
+    def event(self, run_id: str, pipeline: str, activity: str, kind: str, run_date, status: str,
+              error: str | None = None) -> None:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        row = [(run_id, pipeline, activity, kind, now, run_date, status, error)]
+        self.wh.append(self.spark.createDataFrame(row, EVENT_SCHEMA), "history/run_events")
+
+    def run_history(self) -> DataFrame | None:
+        return self.wh.read("history/run_events")
+
+    def step(self, run_id: str, pipeline: str, activity: str, run_date, fn):
+        """Run ``fn`` between START and END events; a failure is recorded and re-raised."""
+        self.event(run_id, pipeline, activity, "START", run_date, "RUNNING")
+        try:
+            out = fn()
+        except Exception as e:
+            self.event(run_id, pipeline, activity, "END", run_date, "FAILED", f"{type(e).__name__}: {e}")
+            raise
+        self.event(run_id, pipeline, activity, "END", run_date, "SUCCEEDED")
+        return out
+
+    # Inputs --------------------------------------------------------------------------
+
+    def landed_on(self, run_date) -> DataFrame:
+        """The landed files of one ingestion date: the stored copy when the landing step ran."""
+        bronze = self.wh.read("bronze")
+        d = F.lit(run_date).cast("date")
+        if bronze is not None:
+            stored = bronze.where(F.col("ingestion_date") == d)
+            return stored.select("path", "source_name", "metadata_id", "ingestion_date", "modification_time",
+                                 "length", "content")
+        return self.tables.landed_files.where(F.col("ingestion_date") == d)
+
+    def last_landed_date(self):
+        return self.tables.landed_files.agg(F.max("ingestion_date")).first()[0]
+
+    def landed_dates(self) -> list:
+        """The distinct ingestion dates, ascending (one row per calendar day)."""
+        rows = self.tables.landed_files.select("ingestion_date").distinct().orderBy("ingestion_date").collect()
+        return [r[0] for r in rows]
+
+    # Steps ---------------------------------------------------------------------------
+
+    def snapshot_ingest(self, run_date) -> DataFrame:
+        """Land the run date's documents of COPY sources, unchanged, under date and source."""
+        t = self.tables
+        sources = registry.active_sources(t.source_registry)
+        dates = self.spark.createDataFrame([(run_date,)], "run_date date")
+        plan = registry.ingest_plan(sources, t.landed_files, dates)
+        copied = plan.where(F.col("action") == "COPY").select("source_name")
+        docs = t.landed_files.where(F.col("ingestion_date") == F.lit(run_date).cast("date")).join(
+            copied, "source_name", "left_semi"
+        )
+        self.wh.put_partitions(docs, "bronze", ("ingestion_date", "source_name"))
+        return registry.snapshot_ingest(plan, t.landed_files)
+
+    def validate_input(self, run_date) -> DataFrame:
+        """Manifest, profile and headers of the run date; the verdict joins the ingestion history."""
+        t = self.tables
+        landed = self.landed_on(run_date)
+        sources = registry.active_sources(t.source_registry)
+        self.wh.put_partitions(manifest.file_manifest(sources, landed), "ingestion/manifest")
+        self.wh.put_partitions(documents.parse_profile(landed), "ingestion/profile")
+        self.wh.put_partitions(documents.document_metadata(landed), "ingestion/metadata")
+        summary = manifest.ingestion_summary(landed)
+        zero = F.lit(0).cast("bigint")
+        empty = self.spark.range(1).select(
+            F.lit(run_date).cast("date").alias("ingestion_date"), zero.alias("files_bracket"),
+            zero.alias("files_year"), zero.alias("parse_failures"), zero.alias("industry_keys"),
+            F.lit(False).alias("all_files_present"), F.lit("FAILED").alias("status"),
+        )
+        verdict = summary.unionByName(empty.join(summary.select("ingestion_date"), "ingestion_date", "left_anti"))
+        self.wh.put_partitions(verdict, "history/ingestion")
+        return self.wh.read("history/ingestion").where(F.col("ingestion_date") == F.lit(run_date).cast("date"))
+
+    def bronze_to_silver(self, run_date) -> DataFrame:
+        """Stage the run date's cells and refresh the bracket and industry dimensions."""
+        t = self.tables
+        staged = flatten.staged_cells(self.landed_on(run_date))
+        self.wh.publish(staged, "silver/staging")
+        staged = self.wh.current("silver/staging")
+        self.wh.publish(dimensions.bracket_dimension(t.bracket_spec, run_date), "silver/ev_bracket")
+        self.wh.publish(dimensions.industry_dimension(staged, t.industry_rules, run_date), "silver/industry")
+        self.wh.put_partitions(dimensions.bracket_domain_check(staged, t.bracket_spec), "silver/domain_check")
+        return staged
+
+    def data_quality(self, run_date, run_id: str) -> DataFrame:
+        """Flag the staged cells, store them, and write the date's quality report once."""
+        staged = self.wh.current("silver/staging")
+        self.wh.publish(quality.validate(staged), "silver/validated")
+        validated = self.wh.current("silver/validated")
+        now = F.current_timestamp()
+        report = quality.quality_report(validated, run_id, now)
+        empty = self.spark.range(1).select(*quality.empty_report(F.lit(run_date), run_id, now))
+        report = report.unionByName(empty.join(report.select("ingestion_date"), "ingestion_date", "left_anti"))
+        self.wh.put_partitions(report, "history/quality")
+        return validated
+
+    def merge_valid(self, run_date) -> DataFrame:
+        """Upsert the date's valid cells into the canonical table and count the merge."""
+        validated = self.wh.current("silver/validated")
+        source = quality.valid_rows(validated.where(F.col("ingestion_date") == F.lit(run_date).cast("date")))
+        merge.assert_unique(source, merge.KEY)
+        target = self.wh.current("canonical")
+        if target is None:
+            target = self.spark.createDataFrame([], source.schema)
+        merged = merge.upsert(target, source).checkpoint(eager=True)
+        self.wh.put_partitions(merge.upsert_counts(merged, run_date), "history/merge_metrics")
+        self.wh.publish(merged.drop("_merge"), "canonical")
+        return self.wh.current("canonical")
+
+    def build_gold(self) -> DataFrame:
+        """Rebuild the four benchmark tables from the canonical table."""
+        cells = self.wh.current("canonical")
+        valuation = gold.industry_valuation(cells)
+        self.wh.publish(valuation, f"gold/{preset.GOLD_VALUATION}")
+        self.wh.publish(gold.valuation_trend(gold.yearly_multiples(cells)), f"gold/{preset.GOLD_TREND}")
+        self.wh.publish(gold.industry_ranking(cells), f"gold/{preset.GOLD_RANKING}")
+        self.wh.publish(gold.bracket_premium(self.wh.current(f"gold/{preset.GOLD_VALUATION}")),
+                        f"gold/{preset.GOLD_PREMIUM}")
+        return self.wh.current(f"gold/{preset.GOLD_VALUATION}")
+
+    def gold_table(self, name: str) -> DataFrame:
+        return self.wh.current(f"gold/{name}")
+
+    # Replay --------------------------------------------------------------------------
+
+    def merged_through(self):
+        """The last ingestion date whose merge was recorded, or None."""
+        m = self.wh.read("history/merge_metrics")
+        return None if m is None else m.agg(F.max("ingestion_date")).first()[0]
+
+    def replay(self, until=None, chunk: int = REPLAY_CHUNK, max_chunks: int | None = None) -> DataFrame | None:
+        """Merge every landed date after the last merged one, up to ``until``, in date order.
+
+        Dates are processed set-wise, ``chunk`` dates per commit: their cells are
+        staged and validated per date, their quality reports and merge counts
+        written once per date, and the canonical table advanced with one
+        aggregation. Stopping between chunks and calling again resumes.
+        """
+        done = self.merged_through()
+        pending = [d for d in self.landed_dates() if (done is None or d > done) and (until is None or d <= until)]
+        for i in range(0, len(pending), chunk):
+            if max_chunks is not None and i // chunk >= max_chunks:
+                break
+            self._replay_chunk(pending[i:i + chunk])
+        return self.wh.current("canonical")
+
+    def _replay_chunk(self, dates: list) -> None:
+        lo, hi = dates[0], dates[-1]
+        landed = self.tables.landed_files.where(F.col("ingestion_date").between(F.lit(lo), F.lit(hi)))
+        staged = flatten.staged_cells(landed)
+        validated = quality.validate(staged).checkpoint(eager=True)
+        now = F.current_timestamp()
+        run_id = "replay_" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
+        report = quality.quality_report(validated, run_id, now)
+        wanted = self.spark.createDataFrame([(d,) for d in dates], "ingestion_date date")
+        empty = wanted.join(report.select("ingestion_date"), "ingestion_date", "left_anti").select(
+            *quality.empty_report(F.col("ingestion_date"), run_id, now)
+        )
+        self.wh.put_partitions(report.unionByName(empty), "history/quality")
+
+        valid = quality.valid_rows(validated)
+        existing = self.wh.current("canonical")
+        if existing is None:
+            existing = self.spark.createDataFrame([], valid.schema)
+        before = existing.count()
+        known = existing.select(*[F.col(c).alias(f"_known_{c}") for c in merge.KEY])
+        cond = [F.col(c).eqNullSafe(F.col(f"_known_{c}")) for c in merge.KEY]
+        unseen = valid.join(known, cond[0] & cond[1] & cond[2] & cond[3], "left_anti")
+        # Keys new to the table are inserted on their first date; every other valid cell updates.
+        inserted = merge.merge_metrics(unseen, wanted).select("ingestion_date", "inserted_rows", "output_rows")
+        source = valid.groupBy("ingestion_date").agg(F.count(F.lit(1)).alias("_src"))
+        counts = inserted.join(source, "ingestion_date", "left")
+        src = F.coalesce("_src", F.lit(0))
+        output = F.lit(before) + F.col("output_rows")
+        updated = src - F.col("inserted_rows")
+        counts = counts.select(
+            "ingestion_date",
+            src.cast("bigint").alias("source_rows"),
+            updated.cast("bigint").alias("updated_rows"),
+            F.col("inserted_rows").cast("bigint"),
+            (output - F.col("inserted_rows") - updated).cast("bigint").alias("copied_rows"),
+            output.cast("bigint").alias("output_rows"),
+        )
+        advanced = merge.canonical_from_valid(existing.unionByName(valid))
+        self.wh.publish(advanced, "canonical")
+        self.wh.put_partitions(counts, "history/merge_metrics")
+
+
+# Jobs over a dataset folder ----------------------------------------------------------
+
+
+def _default_date(job: Job, run_date):
+    return job.last_landed_date() if run_date is None else run_date
+
+
+def _prepared(spark: SparkSession, root: str, name: str, run_date) -> tuple[Job, object]:
+    """A fresh workspace with every date before ``run_date`` already merged."""
+    job = Job(spark, root, name=name)
+    run_date = _default_date(job, run_date)
+    job.replay(until=run_date - dt.timedelta(days=1))
+    return job, run_date
+
+
+def daily_snapshot_ingest(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    job = Job(spark, root, name="ingest")
+    run_date = _default_date(job, run_date)
+    run_id = _run_id(run_date)
+    return job.step(run_id, "daily_snapshot_ingest", "pipeline", run_date, lambda: job.snapshot_ingest(run_date))
+
+
+def ingestion_validation_run(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    job = Job(spark, root, name="validation")
+    run_date = _default_date(job, run_date)
+    return job.validate_input(run_date)
+
+
+def bronze_to_silver_run(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    job = Job(spark, root, name="silver")
+    run_date = _default_date(job, run_date)
+    return job.bronze_to_silver(run_date)
+
+
+def data_quality_run(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    job = Job(spark, root, name="quality")
+    run_date = _default_date(job, run_date)
+    job.bronze_to_silver(run_date)
+    return job.data_quality(run_date, _run_id(run_date))
+
+
+def canonical_merge_run(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    job, run_date = _prepared(spark, root, "merge", run_date)
+    job.bronze_to_silver(run_date)
+    job.data_quality(run_date, _run_id(run_date))
+    return job.merge_valid(run_date)
+
+
+def silver_to_gold_run(spark: SparkSession, root: str) -> DataFrame:
+    job = Job(spark, root, name="gold")
+    job.replay()
+    return job.build_gold()
+
+
+def run_daily(job: Job, run_date, run_id: str | None = None) -> DataFrame:
+    """The whole daily run for one date; every step is safe to repeat."""
+    run_id = run_id or _run_id(run_date)
+    name = "daily_valuation_load"
+    job.event(run_id, name, "pipeline", "START", run_date, "RUNNING")
+    try:
+        job.step(run_id, name, "copy_sources", run_date, lambda: job.snapshot_ingest(run_date))
+        job.step(run_id, name, "ingestion_validation", run_date, lambda: job.validate_input(run_date))
+        job.step(run_id, name, "bronze_to_silver", run_date, lambda: job.bronze_to_silver(run_date))
+        job.step(run_id, name, "data_quality", run_date, lambda: job.data_quality(run_date, run_id))
+        job.step(run_id, name, "delta_merge", run_date, lambda: job.merge_valid(run_date))
+        job.step(run_id, name, "silver_to_gold", run_date, job.build_gold)
+    except Exception as e:
+        job.event(run_id, name, "pipeline", "END", run_date, "FAILED", f"{type(e).__name__}: {e}")
+        raise
+    job.event(run_id, name, "pipeline", "END", run_date, "SUCCEEDED")
+    return job.wh.current("canonical")
+
+
+def daily_valuation_run(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    job, run_date = _prepared(spark, root, "daily", run_date)
+    return run_daily(job, run_date)
+
+
+def history_backfill(spark: SparkSession, root: str) -> DataFrame:
+    job = Job(spark, root, name="backfill")
+    job.replay()
+    job.build_gold()
+    return job.wh.current("canonical")
+
+
+def layer_row_counts(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    job, run_date = _prepared(spark, root, "counts", run_date)
+    run_daily(job, run_date)
+    tables = {
+        "staging": job.wh.current("silver/staging"),
+        "validated": job.wh.current("silver/validated"),
+        "canonical": job.wh.current("canonical"),
+        **{g: job.gold_table(g) for g in (preset.GOLD_VALUATION, preset.GOLD_TREND, preset.GOLD_RANKING,
+                                          preset.GOLD_PREMIUM)},
+    }
+    parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+        F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def star_schema_refresh(spark: SparkSession, root: str, load_date=None) -> DataFrame:
+    """Load dimensions and facts, publish them only without key or reference errors, register views."""
+    from .pipeline import Pipeline
+
+    job = Job(spark, root, name="star")
+    p = Pipeline(spark, root)
+    load_date = _default_date(job, load_date)
+    fact = p.fact(load_date)
+    problems = star.constraint_violations(p.industries, p.brackets, p.years, p.metrics, fact)
+    blocking = problems.where(F.col("rule").isin("primary_key", "unique", "one_current", "foreign_key"))
+    if blocking.limit(1).count():
+        raise ValueError("star schema has key or reference violations; nothing was published")
+    for name, df in (("dim_industry", p.industries), ("dim_ev_bracket", p.brackets), ("dim_year", p.years),
+                     ("dim_metric", p.metrics), ("fact_valuation", fact)):
+        job.wh.publish(df, f"star/{name}")
+    published = views.Star(job.wh.current("star/fact_valuation"), job.wh.current("star/dim_industry"),
+                           job.wh.current("star/dim_ev_bracket"), job.wh.current("star/dim_year"),
+                           job.wh.current("star/dim_metric"))
+    views.industry_summary(published).createOrReplaceTempView("vw_industry_valuation")
+    views.size_summary(published).createOrReplaceTempView("vw_company_size_valuation")
+    views.trend_summary(published).createOrReplaceTempView("vw_valuation_trend")
+    views.reliability_summary(published).createOrReplaceTempView("vw_data_reliability")
+    return published.fact
+
+
+def _run_id(run_date) -> str:
+    now = dt.datetime.now(dt.timezone.utc)
+    return f"{now:%Y%m%d_%H%M%S}_{run_date:%Y%m%d}"
+
+
+def streaming_snapshot_merge(spark: SparkSession, root: str) -> DataFrame:
+    from ..streaming.snapshot_merge import run_to_completion
+
+    job = Job(spark, root, name="stream-merge")
+    return run_to_completion(spark, root, job.wh, glob="landed_files.parquet")
+
+
+def streaming_run_audit(spark: SparkSession, root: str) -> DataFrame:
+    from ..streaming.run_audit import run_to_completion
+
+    job = Job(spark, root, name="stream-audit")
+    return run_to_completion(spark, root, job.wh, glob="run_events.parquet")
