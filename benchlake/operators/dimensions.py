@@ -80,17 +80,11 @@ def _rule_matches_broadcast(names: DataFrame, rules: DataFrame) -> DataFrame:
 def _rule_matches_by_substring(names: DataFrame, rules: DataFrame) -> DataFrame:
     """Equi-join on every substring of a name whose length some keyword has."""
     lengths = rules.select(F.array_sort(F.collect_set(F.length("keyword")))).scalar()
-    name_len = F.length("_name")
-    starts = F.transform(
-        lengths,
-        lambda n: F.transform(
-            F.when(name_len >= n, F.sequence(F.lit(1), name_len - n + 1)).otherwise(
-                F.array().cast("array<int>")
-            ),
-            lambda p: F.substring("_name", p, n),
-        ),
-    )
-    pieces = names.select("*", F.explode(F.array_distinct(F.flatten(starts))).alias("_kw"))
+    sized = names.select("*", F.explode(lengths).alias("_len")).where(F.length("_name") >= F.col("_len"))
+    starts = sized.select("*", F.explode(F.sequence(F.lit(1), F.length("_name") - F.col("_len") + 1)).alias("_pos"))
+    pieces = starts.select(
+        *names.columns, F.expr("substring(_name, _pos, _len)").alias("_kw")
+    ).distinct()
     r = rules.select(
         F.col("keyword").alias("_kw"),
         F.col("industry_group").alias("_group"),
