@@ -42,3 +42,36 @@ def number_rows(
         (start_col + offsets["_seq_off"] + F.col("_seq_tag").bitwiseAND(F.lit(_LOW_BITS))).cast("int"),
     )
     return numbered.drop("_seq_tag", "_seq_part", "_seq_off")
+
+
+def number_by_key(
+    df: DataFrame,
+    name: str,
+    key: Sequence[str],
+    start: int | Column = 1,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Add column ``name`` with distinct consecutive integers from ``start``, one per row.
+
+    Rows must be unique on ``key``. Rows are spread over hash buckets of the key
+    and numbered within their bucket in key order; each bucket's offset is the
+    number of rows in the buckets before it. The result depends only on the
+    data, so it can be recomputed at any time, and no task sees more than one
+    bucket.
+    """
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(n))
+    tagged = df.withColumn("_seq_bucket", bucket)
+    local = F.row_number().over(Window.partitionBy("_seq_bucket").orderBy(*[F.col(k) for k in key]))
+    sizes = tagged.groupBy("_seq_bucket").agg(F.count(F.lit(1)).alias("_seq_n"))
+    before = Window.orderBy("_seq_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        F.col("_seq_bucket").alias("_seq_b"), F.coalesce(F.sum("_seq_n").over(before), F.lit(0)).alias("_seq_off")
+    )
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    numbered = tagged.withColumn("_seq_local", local).join(
+        F.broadcast(offsets), F.col("_seq_bucket") == F.col("_seq_b")
+    )
+    return numbered.withColumn(
+        name, (start_col + F.col("_seq_off") + F.col("_seq_local") - 1).cast("int")
+    ).drop("_seq_bucket", "_seq_b", "_seq_off", "_seq_local")

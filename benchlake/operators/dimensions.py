@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import preset
 from ..functions.keys import key_id
-from ..functions.sequence import number_rows
+from ..functions.sequence import number_by_key
 
 # Rule tables up to this many rows are broadcast to every task.
 BROADCAST_RULES = 100_000
@@ -158,7 +158,7 @@ def industry_history(staged: DataFrame, rules: DataFrame) -> DataFrame:
         F.col("ingestion_date").alias("effective_from"),
         F.lead("ingestion_date").over(by_date).alias("effective_to"),
     ).withColumn("is_current", F.col("effective_to").isNull())
-    keyed = number_rows(versions, "industry_key")
+    keyed = number_by_key(versions, "industry_key", ["sub_vertical", "effective_from"])
     return keyed.select(
         "industry_key", "sub_vertical", "industry_group", "effective_from", "effective_to", "is_current"
     )
@@ -185,13 +185,13 @@ def bracket_dim_type1(staged: DataFrame, spec: DataFrame) -> DataFrame:
 
     A bracket is merged once it is in force on some load date; after the last
     date it carries the attributes in force then. Keys are consecutive from 1
-    in order of first validity.
+    in no particular order.
     """
     last = staged.agg(F.max("ingestion_date")).scalar()
     rows = spec_in_force(spec, last)
     first_valid = spec.groupBy("ev_bracket").agg(F.min("valid_from").alias("_first"))
     rows = rows.join(first_valid, "ev_bracket")
-    keyed = number_rows(rows, "ev_bracket_key", order=["_first", "ev_bracket"])
+    keyed = number_by_key(rows, "ev_bracket_key", ["ev_bracket"])
     return keyed.select(
         F.col("ev_bracket_key").cast("int"),
         "ev_bracket",
@@ -207,7 +207,7 @@ def year_dimension(*yearly: DataFrame) -> DataFrame:
     for other in yearly[1:]:
         years = years.unionByName(other.select("year"))
     years = years.where(F.col("year").isNotNull()).distinct()
-    keyed = number_rows(years, "year_key", order=["year"])
+    keyed = number_by_key(years, "year_key", ["year"])
     return keyed.select(F.col("year_key").cast("int"), F.col("year").cast("int"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import preset
 from ..functions.keys import all_of
-from ..functions.sequence import number_rows
+from ..functions.sequence import number_by_key
 from .flatten import STAGED_COLUMNS
 
 KEY = preset.BUSINESS_KEY
@@ -160,11 +160,11 @@ def upsert_counts(merged: DataFrame, ingestion_date) -> DataFrame:
     ).select(F.lit(ingestion_date).cast("date").alias("ingestion_date"), "*")
 
 
-def _with_new_keys(new_rows: DataFrame, existing: DataFrame, key_col: str) -> DataFrame:
+def _with_new_keys(new_rows: DataFrame, existing: DataFrame, key_col: str, key: Sequence[str]) -> DataFrame:
     """Give new dimension rows keys after the existing maximum."""
     top = existing.agg(F.coalesce(F.max(key_col), F.lit(0)).alias("_top"))
     start = top.scalar() + F.lit(1)
-    return number_rows(new_rows, key_col, start=start)
+    return number_by_key(new_rows, key_col, key, start=start)
 
 
 def merge_type1(dim: DataFrame, staged: DataFrame, key: str, attrs: Sequence[str], key_col: str) -> DataFrame:
@@ -177,13 +177,13 @@ def merge_type1(dim: DataFrame, staged: DataFrame, key: str, attrs: Sequence[str
         *[F.when(F.col("_s_key").isNotNull(), F.col(f"_s_{a}")).otherwise(F.col(a)).alias(a) for a in attrs],
     )
     new = staged.join(dim.select(key), key, "left_anti").select(key, *attrs)
-    return updated.unionByName(_with_new_keys(new, dim, key_col).select(key_col, key, *attrs))
+    return updated.unionByName(_with_new_keys(new, dim, key_col, [key]).select(key_col, key, *attrs))
 
 
 def merge_insert_only(dim: DataFrame, staged: DataFrame, key: str, key_col: str) -> DataFrame:
     """Add unseen members with fresh keys; existing rows are untouched."""
     new = staged.select(key).distinct().join(dim.select(key), key, "left_anti")
-    return dim.select(key_col, key).unionByName(_with_new_keys(new, dim, key_col).select(key_col, key))
+    return dim.select(key_col, key).unionByName(_with_new_keys(new, dim, key_col, [key]).select(key_col, key))
 
 
 def merge_type2(
@@ -209,5 +209,5 @@ def merge_type2(
         key, tracked, d.alias("effective_from"), F.lit(None).cast("date").alias("effective_to"),
         F.lit(True).alias("is_current"),
     )
-    keyed = _with_new_keys(opened, dim, key_col)
+    keyed = _with_new_keys(opened, dim, key_col, [key])
     return closed.unionByName(keyed.select(*closed.columns))

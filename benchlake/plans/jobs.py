@@ -40,6 +40,10 @@ EVENT_SCHEMA = T.StructType([
 ])
 
 
+class QualityGateError(RuntimeError):
+    """A date's quality score failed the gate and the job was asked to stop."""
+
+
 class Job:
     """One workspace with the input tables of a dataset folder."""
 
@@ -135,8 +139,11 @@ class Job:
         self.wh.put_partitions(dimensions.bracket_domain_check(staged, t.bracket_spec), "silver/domain_check")
         return staged
 
-    def data_quality(self, run_date, run_id: str) -> DataFrame:
-        """Flag the staged cells, store them, and write the date's quality report once."""
+    def data_quality(self, run_date, run_id: str, fail_on_gate: bool = False) -> DataFrame:
+        """Flag the staged cells, store them, and write the date's quality report once.
+
+        The score gate only reports, unless ``fail_on_gate`` makes a FAILED score stop the job.
+        """
         staged = self.wh.current("silver/staging")
         self.wh.publish(quality.validate(staged), "silver/validated")
         validated = self.wh.current("silver/validated")
@@ -145,6 +152,10 @@ class Job:
         empty = self.spark.range(1).select(*quality.empty_report(F.lit(run_date), run_id, now))
         report = report.unionByName(empty.join(report.select("ingestion_date"), "ingestion_date", "left_anti"))
         self.wh.put_partitions(report, "history/quality")
+        if fail_on_gate:
+            day = self.wh.read("history/quality").where(F.col("ingestion_date") == F.lit(run_date).cast("date"))
+            if day.where(F.col("pipeline_status") != "PASSED").limit(1).count():
+                raise QualityGateError(f"quality score below {preset.PASS_SCORE} on {run_date}")
         return validated
 
     def merge_valid(self, run_date) -> DataFrame:

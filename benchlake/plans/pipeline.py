@@ -52,7 +52,14 @@ class Pipeline:
         return self._keep(merge.canonical_from_valid(self.valid))
 
     def snapshot(self, as_of) -> DataFrame:
-        return merge.snapshot_as_of(self.valid, as_of)
+        """The canonical table after ``as_of``'s merge.
+
+        Validation is per date, so later dates can be dropped before parsing; the
+        date filter then reaches the scan of the landed files.
+        """
+        d = F.lit(as_of).cast("date")
+        staged = flatten.staged_cells(self.landed.where(F.col("ingestion_date") <= d))
+        return merge.snapshot_as_of(quality.valid_rows(quality.validate(staged)), as_of)
 
     @cached_property
     def valuation(self) -> DataFrame:
