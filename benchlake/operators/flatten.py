@@ -60,32 +60,35 @@ def _parsed(docs: DataFrame, source: str) -> DataFrame:
     return docs.where(F.col("source_name") == source).select("path", "ingestion_date", "data")
 
 
+def _members(df: DataFrame, keep: list[str], obj: Column, key: str, value: str) -> DataFrame:
+    """One row per member of ``obj``; rows whose ``obj`` is NULL or empty give none.
+
+    The outer explode adds no inferred filter, so ``obj`` is computed once per row.
+    """
+    return df.select(*keep, F.explode_outer(obj).alias(key, value)).where(F.col(key).isNotNull())
+
+
+def _as_stats(members: Column) -> Column:
+    """Each member read as a statistics object; NULL where a member is not an object."""
+    return F.transform_values(members, lambda _, v: jv.as_struct(v, jv.STATS))
+
+
 def flatten_brackets(docs: DataFrame, source: str = preset.SOURCE_BRACKETS) -> DataFrame:
     """One cell per document, industry, bracket and metric, for every metric key.
 
     ``docs`` are landed rows (parsed here if needed). A level that is not an
     object gives no cells; a metric value must be a non-null object.
     """
-    industries = _parsed(docs, source).select(
-        "path", "ingestion_date", F.explode("data").alias("sub_vertical", "industry")
+    base = ["path", "ingestion_date"]
+    industries = _members(_parsed(docs, source), base, F.col("data"), "sub_vertical", "industry")
+    brackets = _members(
+        industries, [*base, "sub_vertical"], jv.as_object(F.col("industry")), "ev_bracket", "bracket"
     )
-    brackets = industries.select(
-        "path",
-        "ingestion_date",
-        "sub_vertical",
-        F.explode(jv.as_object(F.col("industry"))).alias("ev_bracket", "bracket"),
-    )
-    metrics = brackets.select(
-        "path",
-        "ingestion_date",
-        "sub_vertical",
-        "ev_bracket",
-        F.explode(jv.as_object(F.col("bracket"))).alias("metric_type", "metric"),
-    )
-    stats = metrics.withColumn("stats", jv.as_struct(F.col("metric"), jv.STATS)).where(
-        F.col("stats").isNotNull()
-    )
-    return stats.select(
+    metrics = _members(
+        brackets, [*base, "sub_vertical", "ev_bracket"], _as_stats(jv.as_object(F.col("bracket"))),
+        "metric_type", "stats",
+    ).where(F.col("stats").isNotNull())
+    return metrics.select(
         "path",
         "ingestion_date",
         "sub_vertical",
@@ -107,27 +110,23 @@ def flatten_years(
     source: str = preset.SOURCE_YEARS,
 ) -> DataFrame:
     """One cell per document, industry, year and known metric present as an object."""
-    industries = _parsed(docs, source).select(
-        "path", "ingestion_date", F.explode("data").alias("sub_vertical", "industry")
+    base = ["path", "ingestion_date"]
+    industries = _members(_parsed(docs, source), base, F.col("data"), "sub_vertical", "industry")
+    fields = ", ".join(f"`{m}`: variant" for m in metrics)
+    per_year = F.transform_values(
+        jv.as_object(F.col("industry")), lambda _, v: jv.as_struct(v, f"struct<{fields}>")
     )
-    years = industries.select(
-        "path",
-        "ingestion_date",
-        "sub_vertical",
-        F.explode(jv.as_object(F.col("industry"))).alias("year_key", "year"),
+    years = _members(industries, [*base, "sub_vertical"], per_year, "year_key", "metrics").where(
+        F.col("metrics").isNotNull()
     )
-    fields = ", ".join(f"`{m}`: variant" for m in metrics)
-    per_year = years.withColumn("metrics", jv.as_struct(F.col("year"), f"struct<{fields}>"))
     entries = F.array(
-        *[F.struct(F.lit(m).alias("metric_type"), F.col("metrics")[m].alias("metric")) for m in metrics]
-    )
-    cells = per_year.where(F.col("metrics").isNotNull()).select(
-        "path", "ingestion_date", "sub_vertical", "year_key", F.inline(entries)
+        *[F.struct(F.lit(m).alias("metric_type"), jv.as_struct(F.col("metrics")[m], jv.STATS).alias("stats"))
+          for m in metrics]
     )
-    stats = cells.withColumn("stats", jv.as_struct(F.col("metric"), jv.STATS)).where(
+    cells = years.select(*base, "sub_vertical", "year_key", F.inline_outer(entries)).where(
         F.col("stats").isNotNull()
     )
-    return stats.select(
+    return cells.select(
         "path",
         "ingestion_date",
         "sub_vertical",

@@ -17,21 +17,20 @@ _JSON_SPACE = " \t\n\r"
 
 
 def parse_documents(landed: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed value), ``top`` (its members) and ``data``.
+    """Add ``top`` (the members of the document) and ``data`` (the members of its data member).
 
-    ``top`` is NULL unless the content is exactly one JSON object; ``data`` is the
-    members of its ``data`` member when that is an object.
+    ``top`` is NULL unless the content is exactly one JSON object; ``data`` is NULL
+    unless ``data`` is an object. The parsed value comes out of a generator, so
+    filters on it further up the plan read the parsed column instead of parsing
+    the text again.
     """
     doc = jv.parse(F.col("content"))
     # The parser stops after the first value; also require that nothing but
     # white space follows the closing brace.
     closes = F.rtrim(F.col("content"), F.lit(_JSON_SPACE)).endswith("}")
-    top = F.when(closes, jv.as_object(F.col("doc")))
-    return (
-        landed.withColumn("doc", doc)
-        .withColumn("top", top)
-        .withColumn("data", jv.as_object(jv.member(F.col("top"), "data")))
-    )
+    top = F.when(closes, jv.as_object(doc))
+    parsed = landed.select("*", F.inline_outer(F.array(F.struct(top.alias("top")))))
+    return parsed.withColumn("data", jv.as_object(jv.member(F.col("top"), "data")))
 
 
 def parse_ok(col: str = "top") -> Column:
