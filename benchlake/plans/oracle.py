@@ -331,10 +331,30 @@ SELECT pipeline_name, count(*) AS runs, count(*) FILTER (WHERE status = 'SUCCEED
 FROM audit GROUP BY pipeline_name"""
 
 
+LANDING_DELAYS_SQL = """
+SELECT ingestion_date, source_name, count(*) AS files,
+       count(*) FILTER (WHERE CAST(timezone('UTC', modification_time) AS DATE) > ingestion_date) AS late_files,
+       greatest(max(date_diff('day', ingestion_date, CAST(timezone('UTC', modification_time) AS DATE))), 0)
+           AS max_delay_days
+FROM landed_files GROUP BY ingestion_date, source_name"""
+
+REPEATED_LANDINGS_SQL = """
+WITH f AS (SELECT *, sha256(content) AS digest FROM landed_files),
+g AS (
+    SELECT source_name, ingestion_date, digest, length, count(*) AS copies,
+           arg_min(path, (modification_time, path)) AS original_path
+    FROM f GROUP BY source_name, ingestion_date, digest, length HAVING count(*) > 1
+)
+SELECT f.ingestion_date, f.source_name, f.path, g.copies, g.original_path
+FROM f JOIN g USING (source_name, ingestion_date, digest, length)"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL per query name."""
     return {
         "active_sources": ACTIVE_SOURCES_SQL,
+        "landing_delays": LANDING_DELAYS_SQL,
+        "repeated_landings": REPEATED_LANDINGS_SQL,
         "ingest_plan": INGEST_PLAN_SQL,
         "file_manifest": FILE_MANIFEST_SQL,
         "parse_profile": PARSE_PROFILE_SQL,

@@ -65,6 +65,14 @@ def ingestion_summary(spark: SparkSession, root: str) -> DataFrame:
     return manifest.ingestion_summary(Tables(spark, root).landed_files)
 
 
+def landing_delays(spark: SparkSession, root: str) -> DataFrame:
+    return manifest.landing_delays(Tables(spark, root).landed_files)
+
+
+def repeated_landings(spark: SparkSession, root: str) -> DataFrame:
+    return manifest.repeated_landings(Tables(spark, root).landed_files)
+
+
 # Flattening and staging --------------------------------------------------------------
 
 

@@ -61,3 +61,42 @@ def ingestion_summary(landed: DataFrame) -> DataFrame:
         present.alias("all_files_present"),
         F.when(present & (pf == 0), "PASSED").otherwise("FAILED").alias("status"),
     )
+
+
+def _landed_day(ts) -> "F.Column":
+    """The UTC calendar day of a timestamp, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def landing_delays(landed: DataFrame) -> DataFrame:
+    """Per ingestion date and source: files landed, how many landed after their date, the longest delay.
+
+    A late file still belongs to its ingestion date, so replays and the stream
+    must pick it up there; this shows how far back they reach.
+    """
+    delay = F.datediff(_landed_day(F.col("modification_time")), F.col("ingestion_date"))
+    return landed.groupBy("ingestion_date", "source_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("files"),
+        F.count_if(delay > 0).cast("bigint").alias("late_files"),
+        F.greatest(F.max(delay), F.lit(0)).cast("int").alias("max_delay_days"),
+    )
+
+
+def repeated_landings(landed: DataFrame) -> DataFrame:
+    """Every landed file whose exact content landed more than once for its source and date.
+
+    Files are grouped by a SHA-256 digest and the byte length of their content, so
+    no document text is shuffled; ``original_path`` is the copy that landed first.
+    """
+    digest = landed.select(
+        "path", "source_name", "ingestion_date", "modification_time", "length",
+        F.sha2(F.col("content"), 256).alias("_digest"),
+    )
+    key = ["source_name", "ingestion_date", "_digest", "length"]
+    groups = digest.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min_by("path", F.struct("modification_time", "path")).alias("original_path"),
+    ).where(F.col("copies") > 1)
+    return digest.join(groups, key).select(
+        "ingestion_date", "source_name", "path", F.col("copies").cast("bigint"), "original_path"
+    )
