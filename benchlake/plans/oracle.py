@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the named queries return.
+"""Expected-result SQL (DuckDB dialect) stating what the named queries return.
 
 The input tables are registered as views under their names. Each statement is
 an independent formulation of a query's result, used to check the Spark plans:
@@ -350,7 +350,7 @@ FROM f JOIN g USING (source_name, ingestion_date, digest, length)"""
 
 
 def oracle_queries() -> dict[str, str]:
-    """Reference SQL per query name."""
+    """Expected-result SQL per query name."""
     return {
         "active_sources": ACTIVE_SOURCES_SQL,
         "landing_delays": LANDING_DELAYS_SQL,

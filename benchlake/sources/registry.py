@@ -32,11 +32,12 @@ def copy_action(load_type: Column, already_landed: Column) -> Column:
 def ingest_plan(sources: DataFrame, landed: DataFrame, run_dates: DataFrame) -> DataFrame:
     """COPY or SKIP per run date and active source.
 
-    Active sources form a small reference list that travels with each run date
+    Active sources form a small list that travels with each run date
     as one array value (a scalar subquery), so no join multiplies the tables.
     """
     src = sources.select(F.collect_list(F.struct("metadata_id", "source_name", "load_type"))).scalar()
-    plan = run_dates.select("run_date").distinct().select("run_date", F.inline(src))
+    dates = run_dates.where(F.col("run_date").isNotNull()).select("run_date").distinct()
+    plan = dates.select("run_date", F.inline(src))
     seen = landed.select(
         F.col("source_name").alias("_src"), F.col("ingestion_date").alias("_date"), F.lit(True).alias("_landed")
     ).distinct()

@@ -128,3 +128,27 @@ def test_star_refresh_publishes_and_registers_views(spark):
     assert fact.count() > 0
     for view in ("vw_industry_valuation", "vw_company_size_valuation", "vw_valuation_trend", "vw_data_reliability"):
         assert spark.table(view).count() > 0
+
+
+def test_daily_run_restarts_after_a_failed_step(spark, monkeypatch):
+    root = data_dir("sf0.001")
+    job = jobs.Job(spark, root, name="test-restart")
+    last = job.last_landed_date()
+    job.replay(until=last - dt.timedelta(days=1))
+    real = jobs.Job.merge_valid
+
+    def stop(self, run_date):
+        raise RuntimeError("executor lost")
+
+    monkeypatch.setattr(jobs.Job, "merge_valid", stop)
+    with pytest.raises(RuntimeError):
+        jobs.run_daily(job, last, run_id="first-try")
+    monkeypatch.setattr(jobs.Job, "merge_valid", real)
+    jobs.run_daily(job, last, run_id="second-try")
+    assert_same_rows(spark_rows(job.wh.current("canonical"), CELL_COLS),
+                     spark_rows(Pipeline(spark, root).snapshot(last), CELL_COLS))
+    assert job.wh.read("history/quality").where(F.col("ingestion_date") == last).count() == 1
+    assert job.wh.read("history/merge_metrics").where(F.col("ingestion_date") == last).count() == 1
+    ends = {(r.run_id, r.activity): r.status for r in job.run_history().where("event_type = 'END'").collect()}
+    assert ends[("first-try", "delta_merge")] == "FAILED" and ends[("first-try", "pipeline")] == "FAILED"
+    assert ends[("second-try", "pipeline")] == "SUCCEEDED"

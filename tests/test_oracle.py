@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as that SQL, on two datasets."""
+"""Each query with expected-result SQL returns the same rows as that SQL, on two datasets."""
 
 import pytest
 
@@ -15,7 +15,7 @@ NAMES = sorted(oracle_queries())
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_expected_sql(spark, name, scale):
     root = data_dir(scale) if scale != "odd" else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     df = getattr(queries, name)(spark, root)
     cols = df.columns
