@@ -1,9 +1,9 @@
 """Consecutive integer numbering without funnelling rows through one task.
 
 Rows are tagged with ``monotonically_increasing_id`` (partition index in the
-upper bits, position in the lower 33 bits), the tagged rows are checkpointed to
-the shared checkpoint folder so the tags cannot change on recomputation, and
-each partition's offset is the count of rows in the partitions before it. The
+upper bits, position in the lower 33 bits), the tagged rows are written once to
+the shared folder so the tags cannot change on recomputation, and each
+partition's offset is the count of rows in the partitions before it. The
 offsets table has one row per partition, so broadcasting it is bounded.
 """
 
@@ -31,7 +31,9 @@ def number_rows(
     """
     if order:
         df = df.orderBy(*order)
-    tagged = df.withColumn("_seq_tag", F.monotonically_increasing_id()).checkpoint(eager=True)
+    from ..session import materialize
+
+    tagged = materialize(df.withColumn("_seq_tag", F.monotonically_increasing_id()), "numbered")
     part = F.shiftrightunsigned("_seq_tag", 33)
     sizes = tagged.groupBy(part.alias("_seq_part")).agg(F.count(F.lit(1)).alias("_seq_n"))
     before = Window.orderBy("_seq_part").rowsBetween(Window.unboundedPreceding, -1)

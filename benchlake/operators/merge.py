@@ -31,23 +31,22 @@ def canonical_from_valid(valid: DataFrame) -> DataFrame:
     """The canonical table after upserting every date's valid cells in date order.
 
     Each business key keeps its first id and source and takes the statistics of
-    its latest valid date. One partial aggregation per key, so a key with many
-    dates is combined map-side before the shuffle.
+    its latest valid date (a key is valid at most once per date). A valid key
+    fixes its source (a bracket cell has a bracket, a yearly cell a year and no
+    bracket), so the source is grouped on; every other aggregate has a
+    fixed-width buffer, which keeps the aggregation hash-based and partial on
+    the map side.
     """
-    latest = F.max_by(F.struct(*UPDATED), "ingestion_date")
-    first = F.min_by(F.struct(*KEPT), "ingestion_date")
-    per_key = valid.groupBy(*KEY).agg(latest.alias("latest"), first.alias("first"))
-    return per_key.select(
-        F.col("first.valuation_id").alias("valuation_id"),
-        *KEY,
-        F.col("latest.p25").alias("p25"),
-        F.col("latest.median_multiple").alias("median_multiple"),
-        F.col("latest.p75").alias("p75"),
-        F.col("latest.deal_count").alias("deal_count"),
-        "source_year",
-        F.col("first.source_file").alias("source_file"),
-        F.col("latest.ingestion_date").alias("ingestion_date"),
-    ).select(*STAGED_COLUMNS)
+    day = "ingestion_date"
+    per_key = valid.groupBy(*KEY, "source_file").agg(
+        F.min_by("valuation_id", day).alias("valuation_id"),
+        F.max_by("p25", day).alias("p25"),
+        F.max_by("median_multiple", day).alias("median_multiple"),
+        F.max_by("p75", day).alias("p75"),
+        F.max_by("deal_count", day).alias("deal_count"),
+        F.max(day).alias(day),
+    )
+    return per_key.select(*STAGED_COLUMNS)
 
 
 def snapshot_as_of(valid: DataFrame, as_of) -> DataFrame:

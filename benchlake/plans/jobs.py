@@ -166,7 +166,7 @@ class Job:
         target = self.wh.current("canonical")
         if target is None:
             target = self.spark.createDataFrame([], source.schema)
-        merged = merge.upsert(target, source).checkpoint(eager=True)
+        merged = session.materialize(merge.upsert(target, source), "merge")
         self.wh.put_partitions(merge.upsert_counts(merged, run_date), "history/merge_metrics")
         self.wh.publish(merged.drop("_merge"), "canonical")
         return self.wh.current("canonical")
@@ -212,7 +212,7 @@ class Job:
         lo, hi = dates[0], dates[-1]
         landed = self.tables.landed_files.where(F.col("ingestion_date").between(F.lit(lo), F.lit(hi)))
         staged = flatten.staged_cells(landed)
-        validated = quality.validate(staged).checkpoint(eager=True)
+        validated = session.materialize(quality.validate(staged), "replay")
         now = F.current_timestamp()
         run_id = "replay_" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
         report = quality.quality_report(validated, run_id, now)

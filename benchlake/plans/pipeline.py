@@ -1,8 +1,9 @@
 """The batch pipeline over one dataset folder, as lazily built DataFrames.
 
 Stages that several later stages read (staged cells, canonical cells, the fact
-table) are checkpointed into the session's checkpoint folder once, so each is
-computed a single time and later jobs do not re-parse the documents.
+table, the dimensions) are written once as Parquet tables in the session's shared
+folder, so each is computed a single time and later jobs do not re-parse the
+documents.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ class Pipeline:
         if materialize:
             session.shared_dir(spark)
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self.materialize else df
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return session.materialize(df, name) if self.materialize else df
 
     @cached_property
     def landed(self) -> DataFrame:
@@ -37,7 +38,7 @@ class Pipeline:
 
     @cached_property
     def staged(self) -> DataFrame:
-        return self._keep(flatten.staged_cells(self.landed))
+        return self._keep(flatten.staged_cells(self.landed), "staged")
 
     @cached_property
     def validated(self) -> DataFrame:
@@ -49,7 +50,7 @@ class Pipeline:
 
     @cached_property
     def canonical(self) -> DataFrame:
-        return self._keep(merge.canonical_from_valid(self.valid))
+        return self._keep(merge.canonical_from_valid(self.valid), "canonical")
 
     def snapshot(self, as_of) -> DataFrame:
         """The canonical table after ``as_of``'s merge.
@@ -83,15 +84,15 @@ class Pipeline:
 
     @cached_property
     def brackets(self) -> DataFrame:
-        return dimensions.bracket_dim_type1(self.staged, self.tables.bracket_spec)
+        return self._keep(dimensions.bracket_dim_type1(self.staged, self.tables.bracket_spec), "dim_ev_bracket")
 
     @cached_property
     def years(self) -> DataFrame:
-        return dimensions.year_dimension(self.trend, self.ranking)
+        return self._keep(dimensions.year_dimension(self.trend, self.ranking), "dim_year")
 
     @cached_property
     def industries(self) -> DataFrame:
-        return dimensions.industry_history(self.staged, self.tables.industry_rules)
+        return self._keep(dimensions.industry_history(self.staged, self.tables.industry_rules), "dim_industry")
 
     @cached_property
     def metrics(self) -> DataFrame:
@@ -107,7 +108,7 @@ class Pipeline:
 
     def fact(self, load_date=None) -> DataFrame:
         when = self.last_date if load_date is None else F.lit(load_date).cast("date")
-        return self._keep(star.load_fact(self.feed, self.industries, self.metrics, self.brackets, self.years, when))
+        return self._keep(star.load_fact(self.feed, self.industries, self.metrics, self.brackets, self.years, when), "fact")
 
     @cached_property
     def star(self) -> views.Star:

@@ -61,3 +61,15 @@ def build(app: str = "benchlake", master: str | None = None, **conf: str) -> Spa
     for key, value in settings.items():
         builder = builder.config(key, value)
     return configure(builder.getOrCreate())
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage like a checkpoint, but the plan runs a single time and
+    later readers get column pruning and filter pushdown on the stored table.
+    """
+    spark = df.sparkSession
+    path = new_workspace(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
