@@ -1,9 +1,10 @@
 """The batch pipeline over one dataset folder, as lazily built DataFrames.
 
-Stages that several later stages read (staged cells, canonical cells, the fact
-table, the dimensions) are written once as Parquet tables in the session's shared
-folder, so each is computed a single time and later jobs do not re-parse the
-documents.
+The two stages that most later stages read, the staged cells and the canonical
+cells, are written once as Parquet tables in the session's shared folder, so the
+documents are parsed a single time. The dimensions and the fact table are small
+next to them and their keys depend only on the data, so they are recomputed
+where they are read rather than stored.
 """
 
 from __future__ import annotations
@@ -84,15 +85,15 @@ class Pipeline:
 
     @cached_property
     def brackets(self) -> DataFrame:
-        return self._keep(dimensions.bracket_dim_type1(self.staged, self.tables.bracket_spec), "dim_ev_bracket")
+        return dimensions.bracket_dim_type1(self.staged, self.tables.bracket_spec)
 
     @cached_property
     def years(self) -> DataFrame:
-        return self._keep(dimensions.year_dimension(self.trend, self.ranking), "dim_year")
+        return dimensions.year_dimension(self.trend, self.ranking)
 
     @cached_property
     def industries(self) -> DataFrame:
-        return self._keep(dimensions.industry_history(self.staged, self.tables.industry_rules), "dim_industry")
+        return dimensions.industry_history(self.staged, self.tables.industry_rules)
 
     @cached_property
     def metrics(self) -> DataFrame:
@@ -108,7 +109,7 @@ class Pipeline:
 
     def fact(self, load_date=None) -> DataFrame:
         when = self.last_date if load_date is None else F.lit(load_date).cast("date")
-        return self._keep(star.load_fact(self.feed, self.industries, self.metrics, self.brackets, self.years, when), "fact")
+        return star.load_fact(self.feed, self.industries, self.metrics, self.brackets, self.years, when)
 
     @cached_property
     def star(self) -> views.Star:
