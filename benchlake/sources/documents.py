@@ -16,6 +16,22 @@ from ..functions import json_values as jv
 _JSON_SPACE = " \t\n\r"
 
 
+def spread(landed: DataFrame) -> DataFrame:
+    """The landed rows over at least as many partitions as the session has cores.
+
+    Parsing is the costliest per-row step. A dataset of few large row groups
+    scans into fewer splits than cores, so those rows are redistributed first;
+    a scan that already has enough splits (the usual case on a cluster) is
+    left as it is and adds no shuffle.
+    """
+    if landed.isStreaming:
+        return landed
+    cores = landed.sparkSession.sparkContext.defaultParallelism
+    if landed.rdd.getNumPartitions() >= cores:
+        return landed
+    return landed.repartition(cores)
+
+
 def parse_documents(landed: DataFrame) -> DataFrame:
     """Add ``top`` (the members of the document) and ``data`` (the members of its data member).
 
@@ -29,7 +45,7 @@ def parse_documents(landed: DataFrame) -> DataFrame:
     # white space follows the closing brace.
     closes = F.rtrim(F.col("content"), F.lit(_JSON_SPACE)).endswith("}")
     top = F.when(closes, jv.as_object(doc))
-    parsed = landed.select("*", F.inline_outer(F.array(F.struct(top.alias("top")))))
+    parsed = spread(landed).select("*", F.inline_outer(F.array(F.struct(top.alias("top")))))
     return parsed.withColumn("data", jv.as_object(jv.member(F.col("top"), "data")))
 
 
