@@ -360,12 +360,13 @@ def star_schema_refresh(spark: SparkSession, root: str, load_date=None) -> DataF
     job = Job(spark, root, name="star")
     p = Pipeline(spark, root)
     load_date = _default_date(job, load_date)
-    fact = p.fact(load_date)
-    problems = star.constraint_violations(p.industries, p.brackets, p.years, p.metrics, fact)
+    fact = session.materialize(p.fact(load_date), "fact")
+    industries = session.materialize(p.industries, "dim_industry")
+    problems = star.constraint_violations(industries, p.brackets, p.years, p.metrics, fact)
     blocking = problems.where(F.col("rule").isin("primary_key", "unique", "one_current", "foreign_key"))
     if blocking.limit(1).count():
         raise ValueError("star schema has key or reference violations; nothing was published")
-    for name, df in (("dim_industry", p.industries), ("dim_ev_bracket", p.brackets), ("dim_year", p.years),
+    for name, df in (("dim_industry", industries), ("dim_ev_bracket", p.brackets), ("dim_year", p.years),
                      ("dim_metric", p.metrics), ("fact_valuation", fact)):
         job.wh.publish(df, f"star/{name}")
     published = views.Star(job.wh.current("star/fact_valuation"), job.wh.current("star/dim_industry"),

@@ -208,8 +208,15 @@ def fact_valuation(spark: SparkSession, root: str, load_date=None) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Every key, reference, not-null and length violation of the star tables.
+
+    The fact table and the industry dimension feed most of the checks, so each is
+    stored once and every check reads the stored copy.
+    """
     p = Pipeline(spark, root)
-    return star.constraint_violations(p.industries, p.brackets, p.years, p.metrics, p.fact())
+    fact = session.materialize(p.fact(), "fact")
+    industries = session.materialize(p.industries, "dim_industry")
+    return star.constraint_violations(industries, p.brackets, p.years, p.metrics, fact)
 
 
 # Views and business questions ------------------------------------------------------------
