@@ -25,8 +25,9 @@ from ..sources import documents, manifest, registry
 from ..sources.store import Warehouse
 from ..sources.tables import Tables
 
-# Dates merged per commit during a replay.
-REPLAY_CHUNK = 64
+# Landed document bytes merged per commit during a replay: a restart redoes at
+# most this much work, and each commit rewrites the canonical table once.
+REPLAY_CHUNK_BYTES = 256 << 30
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -192,20 +193,40 @@ class Job:
         m = self.wh.read("history/merge_metrics")
         return None if m is None else m.agg(F.max("ingestion_date")).first()[0]
 
-    def replay(self, until=None, chunk: int = REPLAY_CHUNK, max_chunks: int | None = None) -> DataFrame | None:
+    def landed_bytes(self) -> list[tuple]:
+        """(ingestion_date, document bytes) per landed date, ascending; one row per calendar day."""
+        sizes = self.tables.landed_files.groupBy("ingestion_date").agg(
+            F.sum(F.coalesce(F.col("length"), F.lit(0))).alias("bytes")
+        )
+        return [(r[0], r[1]) for r in sizes.orderBy("ingestion_date").collect()]
+
+    def replay(self, until=None, chunk: int | None = None, max_chunks: int | None = None,
+               chunk_bytes: int = REPLAY_CHUNK_BYTES) -> DataFrame | None:
         """Merge every landed date after the last merged one, up to ``until``, in date order.
 
-        Dates are processed set-wise, ``chunk`` dates per commit: their cells are
-        staged and validated per date, their quality reports and merge counts
-        written once per date, and the canonical table advanced with one
-        aggregation. Stopping between chunks and calling again resumes.
+        Dates are processed set-wise, one chunk per commit: a chunk takes dates in
+        order while their landed bytes stay within ``chunk_bytes`` (and, with
+        ``chunk``, at most that many dates). Their cells are staged and validated
+        per date, their quality reports and merge counts written once per date,
+        and the canonical table advanced with one aggregation. Stopping between
+        chunks and calling again resumes.
         """
         done = self.merged_through()
-        pending = [d for d in self.landed_dates() if (done is None or d > done) and (until is None or d <= until)]
-        for i in range(0, len(pending), chunk):
-            if max_chunks is not None and i // chunk >= max_chunks:
+        pending = [(d, b) for d, b in self.landed_bytes()
+                   if d is not None and (done is None or d > done) and (until is None or d <= until)]
+        chunks: list[list] = []
+        size = 0
+        for d, b in pending:
+            full = bool(chunks) and (size + b > chunk_bytes or (chunk is not None and len(chunks[-1]) >= chunk))
+            if not chunks or full:
+                chunks.append([])
+                size = 0
+            chunks[-1].append(d)
+            size += b
+        for i, dates in enumerate(chunks):
+            if max_chunks is not None and i >= max_chunks:
                 break
-            self._replay_chunk(pending[i:i + chunk])
+            self._replay_chunk(dates)
         return self.wh.current("canonical")
 
     def _replay_chunk(self, dates: list) -> None:

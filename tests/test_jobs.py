@@ -152,3 +152,19 @@ def test_daily_run_restarts_after_a_failed_step(spark, monkeypatch):
     ends = {(r.run_id, r.activity): r.status for r in job.run_history().where("event_type = 'END'").collect()}
     assert ends[("first-try", "delta_merge")] == "FAILED" and ends[("first-try", "pipeline")] == "FAILED"
     assert ends[("second-try", "pipeline")] == "SUCCEEDED"
+
+
+def test_replay_chunks_follow_the_byte_budget(spark):
+    root = data_dir("sf0.001")
+    job = jobs.Job(spark, root, name="test-budget")
+    dates = job.landed_dates()
+    # A budget below any date's size commits one date per chunk.
+    job.replay(chunk_bytes=1, max_chunks=2)
+    assert job.merged_through() == dates[1]
+    # The default budget takes every remaining date of a small dataset in one commit.
+    commits = job.wh.read("_commits").where(F.col("table_name") == "canonical").count()
+    job.replay()
+    assert job.merged_through() == dates[-1]
+    assert job.wh.read("_commits").where(F.col("table_name") == "canonical").count() == commits + 1
+    p = Pipeline(spark, root)
+    assert_same_rows(spark_rows(job.wh.current("canonical"), CELL_COLS), spark_rows(p.canonical, CELL_COLS))
