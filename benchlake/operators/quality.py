@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import preset
@@ -201,3 +201,35 @@ def rule_violation_counts(validated: DataFrame) -> DataFrame:
         F.col("failed").cast("bigint"),
         F.col("unknown").cast("bigint"),
     )
+
+
+def quality_trend(validated: DataFrame, days: int = 30) -> DataFrame:
+    """Per ingestion date: score, failure rate of each rule, and the trailing ``days``-day mean score.
+
+    A rule fails a row when its flag is false; a NULL flag is not a failure. The
+    trailing mean covers the dates within ``days`` calendar days ending on the
+    row's date that have cells. Cells are first reduced to one row per date
+    (partially on the map side), so the trailing window orders one row per
+    calendar day, however many cells a date holds.
+    """
+    per_date = validated.groupBy("ingestion_date").agg(
+        F.count(F.lit(1)).alias("total_records"),
+        F.count_if(F.col("is_valid")).alias("valid_records"),
+        *[F.count_if(~F.col(r)).alias(f"_failed_{r}") for r in preset.RULES],
+    )
+    total = F.col("total_records")
+    score = F.bround(F.try_divide(F.col("valid_records"), total) * 100, 2)
+    scored = per_date.select(
+        "ingestion_date",
+        total.cast("bigint").alias("total_records"),
+        F.col("valid_records").cast("bigint"),
+        score.cast("double").alias("quality_score"),
+        *[F.try_divide(F.col(f"_failed_{r}"), total).cast("double").alias(f"{r}_failure_rate")
+          for r in preset.RULES],
+    )
+    trailing = Window.orderBy(F.unix_date("ingestion_date")).rangeBetween(-(days - 1), 0)
+    return scored.select(
+        "*",
+        F.avg("quality_score").over(trailing).alias(f"trailing_{days}d_score"),
+        F.count(F.lit(1)).over(trailing).cast("bigint").alias("dates_in_window"),
+    )

@@ -236,6 +236,28 @@ SELECT ingestion_date, rule, count(*) FILTER (WHERE flag) AS passed, count(*) FI
        count(*) FILTER (WHERE flag IS NULL) AS unknown
 FROM rules GROUP BY ingestion_date, rule"""
 
+_RULE_NAMES = ("is_null_valid", "is_positive_valid", "is_percentile_valid", "is_deal_count_valid",
+               "is_unique_valid", "is_range_valid")
+_RATES = ",\n       ".join(
+    f"(count(*) FILTER (WHERE NOT {r}))::DOUBLE / count(*) AS {r}_failure_rate" for r in _RULE_NAMES
+)
+QUALITY_TREND_SQL = f"""WITH {STAGED_CTE},
+per_date AS (
+    SELECT ingestion_date, count(*) AS total_records, count(*) FILTER (WHERE is_valid) AS valid_records,
+       {_RATES}
+    FROM flagged GROUP BY ingestion_date
+),
+scored AS (
+    SELECT *, {_ROUND2.format(x="valid_records::DOUBLE / total_records * 100")} AS quality_score FROM per_date
+)
+SELECT a.ingestion_date, a.total_records, a.valid_records, a.quality_score,
+       {", ".join(f"a.{r}_failure_rate" for r in _RULE_NAMES)},
+       avg(b.quality_score) AS trailing_30d_score, count(*) AS dates_in_window
+FROM scored a JOIN scored b
+  ON b.ingestion_date BETWEEN a.ingestion_date - 29 AND a.ingestion_date
+  OR (a.ingestion_date IS NULL AND b.ingestion_date IS NULL)
+GROUP BY ALL"""
+
 RULE_VIOLATIONS_SQL = f"""WITH {STAGED_CTE}
 SELECT 'is_null_valid' AS rule, sub_vertical, ev_bracket, metric_type, p25, median_multiple, p75, deal_count,
        source_year, source_file, ingestion_date, key_count
@@ -362,6 +384,7 @@ def oracle_queries() -> dict[str, str]:
         "flatten_bracket_cells": FLATTEN_BRACKET_CELLS_SQL,
         "flatten_year_cells": FLATTEN_YEAR_CELLS_SQL,
         "rule_violation_counts": RULE_VIOLATION_COUNTS_SQL,
+        "quality_trend": QUALITY_TREND_SQL,
         "rule_violations": RULE_VIOLATIONS_SQL,
         "merge_metrics": MERGE_METRICS_SQL,
         "snapshot_diff": SNAPSHOT_DIFF_SQL,

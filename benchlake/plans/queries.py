@@ -120,6 +120,11 @@ def rule_violations(spark: SparkSession, root: str, rule: str = "is_null_valid")
     return quality.rule_violations(Pipeline(spark, root).validated, rule)
 
 
+def quality_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score and rule failure rates per ingestion date, with a trailing 30-day mean score."""
+    return quality.quality_trend(Pipeline(spark, root).validated)
+
+
 def rule_violation_counts(spark: SparkSession, root: str) -> DataFrame:
     return quality.rule_violation_counts(Pipeline(spark, root).validated)
 

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from benchlake import preset
 from benchlake.operators import quality
 
 from .cells import D1, cell, frame
@@ -79,3 +80,40 @@ def test_violations_and_counts(spark):
     counts = {r.rule: (r.passed, r.failed, r.unknown) for r in quality.rule_violation_counts(validated).collect()}
     assert counts["is_deal_count_valid"] == (1, 1, 1)
     assert all(sum(v) == 3 for v in counts.values())
+
+
+def test_quality_trend_matches_a_direct_computation(spark):
+    base = dt.date(2024, 3, 1)
+    plan = {0: (4, 0), 10: (3, 2), 29: (0, 2), 30: (5, 1), 75: (2, 0)}  # day offset: (valid, invalid)
+    rows = []
+    for off, (good, bad) in plan.items():
+        day = base + dt.timedelta(days=off)
+        rows += [cell(year=2000 + i, date=day) for i in range(good)]
+        # Invalid cells: too few deals, and one pair of duplicates.
+        rows += [cell(year=1900 + i, n=1, date=day) for i in range(bad)]
+    rows.append(cell(year=1800, date=base + dt.timedelta(days=30)))
+    rows.append(cell(year=1800, date=base + dt.timedelta(days=30)))
+    validated = quality.validate(frame(spark, rows))
+    got = {r.ingestion_date: r for r in quality.quality_trend(validated).collect()}
+
+    flags = validated.collect()
+    expected = {}
+    for day in sorted({r.ingestion_date for r in flags}):
+        cells = [r for r in flags if r.ingestion_date == day]
+        valid = sum(1 for r in cells if r.is_valid)
+        score = round(valid / len(cells) * 100, 2)
+        expected[day] = (len(cells), valid, score, {rule: sum(1 for r in cells if getattr(r, rule) is False) / len(cells)
+                                                    for rule in preset.RULES})
+    assert set(got) == set(expected)
+    for day, (total, valid, score, rates) in expected.items():
+        r = got[day]
+        assert (r.total_records, r.valid_records) == (total, valid)
+        assert r.quality_score == score
+        for rule, rate in rates.items():
+            assert abs(getattr(r, f"{rule}_failure_rate") - rate) < 1e-12
+        window = [expected[d][2] for d in expected if 0 <= (day - d).days < 30]
+        assert r.dates_in_window == len(window)
+        assert abs(r.trailing_30d_score - sum(window) / len(window)) < 1e-9
+    assert got[base + dt.timedelta(days=29)].quality_score == 0.0
+    assert got[base + dt.timedelta(days=30)].dates_in_window == 3
+    assert got[base + dt.timedelta(days=30)].is_unique_valid_failure_rate == 2 / 8
