@@ -233,3 +233,34 @@ def quality_trend(validated: DataFrame, days: int = 30) -> DataFrame:
         F.avg("quality_score").over(trailing).alias(f"trailing_{days}d_score"),
         F.count(F.lit(1)).over(trailing).cast("bigint").alias("dates_in_window"),
     )
+
+
+def industry_coverage(validated: DataFrame) -> DataFrame:
+    """Per industry: the dates and document kinds it appears in and the share of its cells that pass.
+
+    Cells are reduced to one row per industry, date and kind before the final
+    grouping, so an industry holding most of the cells still becomes one row per
+    date there.
+    """
+    per_day = validated.groupBy("sub_vertical", "ingestion_date", "source_file").agg(
+        F.count(F.lit(1)).alias("_cells"),
+        F.count_if(F.col("is_valid")).alias("_valid"),
+    )
+    out = per_day.groupBy("sub_vertical").agg(
+        F.min("ingestion_date").alias("first_date"),
+        F.max("ingestion_date").alias("last_date"),
+        F.count_distinct("ingestion_date").alias("dates"),
+        F.array_sort(F.collect_set("source_file")).alias("source_files"),
+        F.sum("_cells").alias("total_cells"),
+        F.sum("_valid").alias("valid_cells"),
+    )
+    return out.select(
+        "sub_vertical",
+        "first_date",
+        "last_date",
+        F.col("dates").cast("bigint"),
+        "source_files",
+        F.col("total_cells").cast("bigint"),
+        F.col("valid_cells").cast("bigint"),
+        F.try_divide(F.col("valid_cells"), F.col("total_cells")).cast("double").alias("valid_share"),
+    )

@@ -258,6 +258,13 @@ FROM scored a JOIN scored b
   OR (a.ingestion_date IS NULL AND b.ingestion_date IS NULL)
 GROUP BY ALL"""
 
+INDUSTRY_COVERAGE_SQL = f"""WITH {STAGED_CTE}
+SELECT sub_vertical, min(ingestion_date) AS first_date, max(ingestion_date) AS last_date,
+       count(DISTINCT ingestion_date) AS dates, list_sort(list(DISTINCT source_file)) AS source_files,
+       count(*) AS total_cells, count(*) FILTER (WHERE is_valid) AS valid_cells,
+       (count(*) FILTER (WHERE is_valid))::DOUBLE / count(*) AS valid_share
+FROM flagged GROUP BY sub_vertical"""
+
 RULE_VIOLATIONS_SQL = f"""WITH {STAGED_CTE}
 SELECT 'is_null_valid' AS rule, sub_vertical, ev_bracket, metric_type, p25, median_multiple, p75, deal_count,
        source_year, source_file, ingestion_date, key_count
@@ -385,6 +392,7 @@ def oracle_queries() -> dict[str, str]:
         "flatten_year_cells": FLATTEN_YEAR_CELLS_SQL,
         "rule_violation_counts": RULE_VIOLATION_COUNTS_SQL,
         "quality_trend": QUALITY_TREND_SQL,
+        "industry_coverage": INDUSTRY_COVERAGE_SQL,
         "rule_violations": RULE_VIOLATIONS_SQL,
         "merge_metrics": MERGE_METRICS_SQL,
         "snapshot_diff": SNAPSHOT_DIFF_SQL,

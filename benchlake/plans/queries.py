@@ -125,6 +125,11 @@ def quality_trend(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_trend(Pipeline(spark, root).validated)
 
 
+def industry_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per industry: dates and document kinds it appears in, and the share of its cells that pass."""
+    return quality.industry_coverage(Pipeline(spark, root).validated)
+
+
 def rule_violation_counts(spark: SparkSession, root: str) -> DataFrame:
     return quality.rule_violation_counts(Pipeline(spark, root).validated)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from benchlake import preset
 from benchlake.operators import quality
 
-from .cells import D1, cell, frame
+from .cells import D1, D2, cell, frame
 
 
 def _flags(spark, rows):
@@ -117,3 +117,22 @@ def test_quality_trend_matches_a_direct_computation(spark):
     assert got[base + dt.timedelta(days=29)].quality_score == 0.0
     assert got[base + dt.timedelta(days=30)].dates_in_window == 3
     assert got[base + dt.timedelta(days=30)].is_unique_valid_failure_rate == 2 / 8
+
+
+def test_industry_coverage_counts_dates_kinds_and_valid_share(spark):
+    rows = [
+        cell(sv="saas", year=2020, date=D1),
+        cell(sv="saas", year=2021, n=1, date=D1),
+        cell(sv="saas", bracket="$10M-$50M", year=None, date=D2),
+        cell(sv="saas", bracket="$10M-$50M", year=None, date=D2),
+        cell(sv="fintech", year=2020, date=D2),
+        cell(sv=None, year=2020, date=D1),
+    ]
+    got = {r.sub_vertical: r for r in quality.industry_coverage(quality.validate(frame(spark, rows))).collect()}
+    saas = got["saas"]
+    assert (saas.first_date, saas.last_date, saas.dates) == (D1, D2, 2)
+    assert saas.source_files == ["ma_multiples", "ma_multiples_by_year"]
+    # One of four passes: one has too few deals and the bracket pair are duplicates.
+    assert (saas.total_cells, saas.valid_cells, saas.valid_share) == (4, 1, 0.25)
+    assert (got["fintech"].dates, got["fintech"].valid_share) == (1, 1.0)
+    assert (got[None].total_cells, got[None].valid_cells) == (1, 0)
