@@ -54,6 +54,43 @@ def snapshot_as_of(valid: DataFrame, as_of) -> DataFrame:
     return canonical_from_valid(valid.where(F.col("ingestion_date") <= F.lit(as_of).cast("date")))
 
 
+HISTORY_COLUMNS = (
+    "valuation_id", *KEY, "source_file", "p25", "median_multiple", "p75", "deal_count",
+    "valid_from", "valid_to", "is_current", "version",
+)
+
+
+def canonical_history(valid: DataFrame) -> DataFrame:
+    """Every stretch of unchanged statistics of every canonical cell (a type-2 history).
+
+    A row holds from ``valid_from``, the ingestion date whose merge set those
+    statistics, up to but excluding ``valid_to``, the next date that changed
+    them (NULL for the current row). A date that repeats the same statistics
+    starts no new row. The row in force on a date equals that date's snapshot.
+
+    A key is valid at most once per date, so each key's window holds at most
+    one row per calendar day, however the cells spread over keys.
+    """
+    stats = ["p25", "median_multiple", "p75", "deal_count"]
+    by_key = Window.partitionBy(*KEY).orderBy("ingestion_date")
+    current = F.struct(*stats)
+    marked = valid.select(
+        F.first("valuation_id").over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .alias("valuation_id"),
+        *KEY, "source_file", *stats, "ingestion_date",
+        (~F.lag(current).over(by_key).eqNullSafe(current)).alias("_changed"),
+    )
+    starts = marked.where(F.coalesce(F.col("_changed"), F.lit(True)))
+    after = F.lead("ingestion_date").over(by_key)
+    return starts.select(
+        "valuation_id", *KEY, "source_file", *stats,
+        F.col("ingestion_date").alias("valid_from"),
+        after.alias("valid_to"),
+        after.isNull().alias("is_current"),
+        F.row_number().over(by_key).cast("int").alias("version"),
+    ).select(*HISTORY_COLUMNS)
+
+
 def merge_metrics(valid: DataFrame, dates: DataFrame) -> DataFrame:
     """Counts of each merge in the date-ordered replay, one row per date of ``dates``.
 

@@ -150,6 +150,11 @@ def merge_metrics(spark: SparkSession, root: str) -> DataFrame:
     return merge.merge_metrics(p.valid, p.staged)
 
 
+def canonical_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 history of the canonical cells: one row per key and stretch of unchanged statistics."""
+    return merge.canonical_history(Pipeline(spark, root).valid)
+
+
 def snapshot_as_of(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return Pipeline(spark, root).snapshot(as_of)
 

@@ -95,3 +95,35 @@ def test_type1_and_insert_only_merges(spark):
     new = spark.createDataFrame([(2019,), (2020,), (2020,)], "year int")
     got = sorted(tuple(r) for r in merge.merge_insert_only(years, new, "year", "year_key").collect())
     assert got == [(1, 2019), (2, 2020)]
+
+
+def test_canonical_history_versions_only_on_change(spark):
+    d3 = dt.date(2024, 3, 1)
+    rows = [
+        cell(year=2020, med=2.0, date=D1, vid=7),
+        cell(year=2020, med=2.0, date=D2, vid=7),
+        cell(year=2020, med=2.5, date=d3, vid=7),
+        cell(sv=None, year=2020, med=2.0, date=D2, vid=9),
+    ]
+    got = sorted(merge.canonical_history(frame(spark, rows)).collect(),
+                 key=lambda r: (r.sub_vertical or "", r.version))
+    assert [(r.sub_vertical, r.median_multiple, r.valid_from, r.valid_to, r.is_current, r.version) for r in got] == [
+        (None, 2.0, D2, None, True, 1),
+        ("saas", 2.0, D1, d3, False, 1),
+        ("saas", 2.5, d3, None, True, 2),
+    ]
+    assert {r.valuation_id for r in got if r.sub_vertical == "saas"} == {7}
+
+
+def test_canonical_history_in_force_equals_each_snapshot(spark):
+    p = Pipeline(spark, data_dir("sf0.001"))
+    history = merge.canonical_history(p.valid)
+    dates = sorted(r[0] for r in p.valid.select("ingestion_date").distinct().collect())
+    cols = ["valuation_id", "sub_vertical", "ev_bracket", "metric_type", "p25", "median_multiple", "p75",
+            "deal_count", "source_year", "source_file"]
+    for day in (dates[0], dates[len(dates) // 2], dates[-1]):
+        d = F.lit(day).cast("date")
+        in_force = history.where((F.col("valid_from") <= d) & (F.col("valid_to").isNull() | (F.col("valid_to") > d)))
+        assert_same_rows(spark_rows(in_force, cols), spark_rows(merge.snapshot_as_of(p.valid, day), cols))
+    current = history.where("is_current")
+    assert_same_rows(spark_rows(current, cols), spark_rows(p.canonical, cols))
