@@ -2,7 +2,9 @@
 
 Replaced tables are written to a new version folder and become visible only when
 a row for that version is appended to the commit log, so a failed write leaves
-the previous version readable and no job overwrites a folder it is reading.
+the previous version readable and no job overwrites a folder it is reading. The
+log is partitioned by table name, so finding a table's version reads only that
+table's commits.
 Per-date history tables are partitioned by date and overwritten one partition
 at a time, so a rerun of a date replaces its rows instead of adding copies.
 """
@@ -53,7 +55,7 @@ class Warehouse:
         row = self.spark.createDataFrame(
             [(table, version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _COMMIT_SCHEMA
         )
-        row.write.mode("append").parquet(self.path(_COMMITS))
+        row.write.mode("append").partitionBy("table_name").parquet(self.path(_COMMITS))
         return version
 
     def version(self, table: str) -> str | None:
