@@ -1,10 +1,8 @@
 """Bracket, industry, year and metric dimensions.
 
 Industry groups come from ordered keyword rules that change over time. Matching
-is a join of names with the rules in force on each name's date, so one plan
-classifies every date under its own rule set; the rule table is broadcast only
-after its size has been checked, otherwise an equi-join on name substrings
-does the same work.
+is an equi-join of the names' substrings with the keywords in force on each
+name's date, so one plan classifies every date under its own rule set.
 """
 
 from __future__ import annotations
@@ -16,9 +14,6 @@ from .. import preset
 from ..functions.keys import key_id
 from ..functions.sequence import number_by_key
 
-# Rule tables up to this many rows are broadcast to every task.
-BROADCAST_RULES = 100_000
-
 
 def spec_in_force(spec: DataFrame, as_of: Column) -> DataFrame:
     """Per bracket, the spec row with the greatest ``valid_from`` not after ``as_of``."""
@@ -65,19 +60,7 @@ def rules_in_force(rules: DataFrame, on: Column) -> Column:
     return (F.col("valid_from") <= on) & (F.col("valid_to").isNull() | (on < F.col("valid_to")))
 
 
-def _rule_matches_broadcast(names: DataFrame, rules: DataFrame) -> DataFrame:
-    r = rules.select(
-        F.col("keyword").alias("_kw"),
-        F.col("industry_group").alias("_group"),
-        F.col("group_order").alias("_group_order"),
-        F.col("valid_from"),
-        F.col("valid_to"),
-    )
-    cond = F.col("_name").contains(F.col("_kw")) & rules_in_force(r, F.col("_on"))
-    return names.join(F.broadcast(r), cond, "inner")
-
-
-def _rule_matches_by_substring(names: DataFrame, rules: DataFrame) -> DataFrame:
+def _rule_matches(names: DataFrame, rules: DataFrame) -> DataFrame:
     """Equi-join on every substring of a name whose length some keyword has."""
     lengths = rules.select(F.array_sort(F.collect_set(F.length("keyword")))).scalar()
     sized = names.select("*", F.explode(lengths).alias("_len")).where(F.length("_name") >= F.col("_len"))
@@ -107,10 +90,7 @@ def classify_keywords(
     case-sensitive substring of ``col`` among the rules in force on ``on``; else ``default``.
     """
     names = df.select(F.col(col).alias("_name"), on.alias("_on")).distinct()
-    if rules.count() <= BROADCAST_RULES:
-        matches = _rule_matches_broadcast(names, rules)
-    else:
-        matches = _rule_matches_by_substring(names, rules)
+    matches = _rule_matches(names, rules)
     best = matches.groupBy("_name", "_on").agg(
         F.min(F.struct("_group_order", "_group")).alias("_best")
     )

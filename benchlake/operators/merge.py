@@ -166,7 +166,8 @@ def upsert(
     update: Sequence[str] = UPDATED,
 ) -> DataFrame:
     """Null-safe upsert: a match takes ``update`` from the source and keeps the other
-    target columns; new keys are inserted; nothing is deleted. ``_merge`` tells
+    target columns, unless the target row has a later ``ingestion_date``, which
+    stays as it is; new keys are inserted; nothing is deleted. ``_merge`` tells
     ``updated``, ``inserted`` or ``copied`` for each output row.
     """
     cols = target.columns
@@ -174,10 +175,13 @@ def upsert(
     s = source.select(*[F.col(c).alias(f"_s_{c}") for c in cols], F.lit(True).alias("_s"))
     joined = t.join(s, _null_safe([f"_t_{c}" for c in key], [f"_s_{c}" for c in key]), "full_outer")
     matched = F.col("_t").isNotNull() & F.col("_s").isNotNull()
+    newer = F.lit(True)
+    if "ingestion_date" in cols:
+        newer = F.coalesce(F.col("_t_ingestion_date") <= F.col("_s_ingestion_date"), F.lit(True))
     out = []
     for c in cols:
         if c in update:
-            value = F.when(F.col("_s").isNotNull(), F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}"))
+            value = F.when(F.col("_s").isNotNull() & newer, F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}"))
         else:
             value = F.when(F.col("_t").isNotNull(), F.col(f"_t_{c}")).otherwise(F.col(f"_s_{c}"))
         out.append(value.alias(c))

@@ -140,7 +140,7 @@ def ranked(view: DataFrame, order: Sequence[Column], limit: int | None = None) -
     out = number_rows(view, "position", order=order)
     if limit is not None:
         out = out.where(F.col("position") <= limit)
-    return out.select("position", *view.columns)
+    return out.select("position", *view.columns).orderBy("position")
 
 
 def highest_multiples(v1: DataFrame, limit: int | None = None) -> DataFrame:

@@ -169,7 +169,7 @@ class Job:
             target = self.spark.createDataFrame([], source.schema)
         merged = session.materialize(merge.upsert(target, source), "merge")
         self.wh.put_partitions(merge.upsert_counts(merged, run_date), "history/merge_metrics")
-        self.wh.publish(merged.drop("_merge"), "canonical")
+        self.wh.publish(merged.drop("_merge"), "canonical", through=run_date)
         return self.wh.current("canonical")
 
     def build_gold(self) -> DataFrame:
@@ -189,9 +189,8 @@ class Job:
     # Replay --------------------------------------------------------------------------
 
     def merged_through(self):
-        """The last ingestion date whose merge was recorded, or None."""
-        m = self.wh.read("history/merge_metrics")
-        return None if m is None else m.agg(F.max("ingestion_date")).first()[0]
+        """The last ingestion date that the canonical table holds, or None."""
+        return self.wh.through("canonical")
 
     def landed_bytes(self) -> list[tuple]:
         """(ingestion_date, document bytes) per landed date, ascending; one row per calendar day."""
@@ -267,8 +266,9 @@ class Job:
             output.cast("bigint").alias("output_rows"),
         )
         advanced = merge.canonical_from_valid(existing.unionByName(valid))
-        self.wh.publish(advanced, "canonical")
+        # Counts first: a stop before the commit leaves the dates pending, and they are counted again.
         self.wh.put_partitions(counts, "history/merge_metrics")
+        self.wh.publish(advanced, "canonical", through=hi)
 
 
 # Jobs over a dataset folder ----------------------------------------------------------
@@ -405,15 +405,24 @@ def _run_id(run_date) -> str:
     return f"{now:%Y%m%d_%H%M%S}_{run_date:%Y%m%d}"
 
 
+def _arrivals(spark: SparkSession, root: str, table: str) -> tuple[str, str | None]:
+    """The folder that a stream over ``table`` watches, and the file name if the table is one file in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{table}.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return (path.toString(), None) if files.getFileStatus(path).isDirectory() else (root, path.getName())
+
+
 def streaming_snapshot_merge(spark: SparkSession, root: str) -> DataFrame:
     from ..streaming.snapshot_merge import run_to_completion
 
     job = Job(spark, root, name="stream-merge")
-    return run_to_completion(spark, root, job.wh, glob="landed_files.parquet")
+    source, name = _arrivals(spark, root, "landed_files")
+    return run_to_completion(spark, source, job.wh, glob=name)
 
 
 def streaming_run_audit(spark: SparkSession, root: str) -> DataFrame:
     from ..streaming.run_audit import run_to_completion
 
     job = Job(spark, root, name="stream-audit")
-    return run_to_completion(spark, root, job.wh, glob="run_events.parquet")
+    source, name = _arrivals(spark, root, "run_events")
+    return run_to_completion(spark, source, job.wh, glob=name)

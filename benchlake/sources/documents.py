@@ -12,26 +12,6 @@ from pyspark.sql import functions as F
 
 from ..functions import json_values as jv
 
-# RFC 8259 white space, allowed around the document's single value.
-_JSON_SPACE = " \t\n\r"
-
-
-def spread(landed: DataFrame) -> DataFrame:
-    """The landed rows over at least as many partitions as the session has cores.
-
-    Parsing is the costliest per-row step. A dataset of few large row groups
-    scans into fewer splits than cores, so those rows are redistributed first;
-    a scan that already has enough splits (the usual case on a cluster) is
-    left as it is and adds no shuffle.
-    """
-    if landed.isStreaming:
-        return landed
-    cores = landed.sparkSession.sparkContext.defaultParallelism
-    if landed.rdd.getNumPartitions() >= cores:
-        return landed
-    return landed.repartition(cores)
-
-
 def parse_documents(landed: DataFrame) -> DataFrame:
     """Add ``top`` (the members of the document) and ``data`` (the members of its data member).
 
@@ -40,12 +20,13 @@ def parse_documents(landed: DataFrame) -> DataFrame:
     filters on it further up the plan read the parsed column instead of parsing
     the text again.
     """
-    doc = jv.parse(F.col("content"))
-    # The parser stops after the first value; also require that nothing but
-    # white space follows the closing brace.
-    closes = F.rtrim(F.col("content"), F.lit(_JSON_SPACE)).endswith("}")
-    top = F.when(closes, jv.as_object(doc))
-    parsed = spread(landed).select("*", F.inline_outer(F.array(F.struct(top.alias("top")))))
+    # The parser stops after the first value. Read as the first of two array members, of which
+    # the second is the content's own hash, a text passes only if it is one whole value.
+    mark = F.xxhash64("content")
+    doc = jv.parse(F.concat(F.lit("["), F.col("content"), F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = (F.try_variant_get(doc, "$[1]", "bigint") == mark) & F.try_variant_get(doc, "$[2]", "string").isNull()
+    top = F.when(whole, F.try_variant_get(doc, "$[0]", jv.OBJECT))
+    parsed = landed.select("*", F.inline_outer(F.array(F.struct(top.alias("top")))))
     return parsed.withColumn("data", jv.as_object(jv.member(F.col("top"), "data")))
 
 

@@ -24,6 +24,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("version", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("through", T.DateType()),
 ])
 
 
@@ -48,12 +49,16 @@ class Warehouse:
 
     # Versioned tables -------------------------------------------------------------
 
-    def publish(self, df: DataFrame, table: str) -> str:
-        """Write ``df`` as the next version of ``table`` and commit it."""
+    def publish(self, df: DataFrame, table: str, through: dt.date | None = None) -> str:
+        """Write ``df`` as the next version of ``table`` and commit it.
+
+        ``through`` is the last date the version holds; it becomes visible with
+        the version, so neither can be there without the other.
+        """
         version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         df.write.mode("errorifexists").parquet(self.path(table, f"v={version}"))
         row = self.spark.createDataFrame(
-            [(table, version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _COMMIT_SCHEMA
+            [(table, version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), through)], _COMMIT_SCHEMA
         )
         row.write.mode("append").partitionBy("table_name").parquet(self.path(_COMMITS))
         return version
@@ -64,6 +69,13 @@ class Warehouse:
             return None
         return commits.where(F.col("table_name") == table).agg(F.max("version")).first()[0]
 
+    def through(self, table: str) -> dt.date | None:
+        """The latest date that a committed version of ``table`` holds."""
+        commits = self._read(self.path(_COMMITS), _COMMIT_SCHEMA)
+        if commits is None:
+            return None
+        return commits.where(F.col("table_name") == table).agg(F.max("through")).first()[0]
+
     def current(self, table: str) -> DataFrame | None:
         """The committed version of ``table``, or None before the first commit."""
         v = self.version(table)

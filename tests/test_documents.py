@@ -77,6 +77,10 @@ def test_year_keys_and_unknown_metrics(spark):
         ('{"a": 1', False),
         ("", False),
         ('{"a": 1} x', False),
+        ('{"a": 1} {"b": 2}', False),
+        ('{"a": 1}}', False),
+        ('{"a": 1}]', False),
+        ('{"a": 1}, {"b": 2}', False),
         ('{"a": NaN}', False),
         ('{"a": 1,}', False),
         ("[1, 2]", False),

@@ -123,6 +123,48 @@ def test_stream_audit_with_repeats_and_restart(spark):
     assert_same_rows(spark_rows(job.wh.current("run_audit"), cols), spark_rows(want, cols))
 
 
+def test_streams_read_tables_stored_as_folders(spark):
+    root, copy = data_dir("sf0.001"), tempfile.mkdtemp(prefix="folders-")
+    for table in ("landed_files", "run_events"):
+        os.mkdir(os.path.join(copy, f"{table}.parquet"))
+        _split(f"{root}/{table}.parquet", os.path.join(copy, f"{table}.parquet"), parts=2, seed=1)
+    got = jobs.streaming_snapshot_merge(spark, copy)
+    assert_same_rows(spark_rows(got, CELL_COLS), spark_rows(Pipeline(spark, root).canonical, CELL_COLS))
+    want = audit.run_audit(spark.read.parquet(f"{root}/run_events.parquet"))
+    assert jobs.streaming_run_audit(spark, copy).count() == want.count()
+
+
+def test_a_stop_before_the_commit_loses_no_date(spark, monkeypatch):
+    root = data_dir("sf0.001")
+    job = jobs.Job(spark, root, name="test-stop")
+    real = type(job.wh).publish
+
+    def stop(self, df, table, **more):
+        if table == "canonical":
+            raise RuntimeError("stopped")
+        return real(self, df, table, **more)
+
+    monkeypatch.setattr(type(job.wh), "publish", stop)
+    with pytest.raises(RuntimeError):
+        job.replay()
+    monkeypatch.setattr(type(job.wh), "publish", real)
+    assert job.merged_through() is None
+    job.replay()
+    p = Pipeline(spark, root)
+    assert_same_rows(spark_rows(job.wh.current("canonical"), CELL_COLS), spark_rows(p.canonical, CELL_COLS))
+    first = job.wh.read("history/merge_metrics").orderBy("ingestion_date").first()
+    assert first.inserted_rows == first.source_rows
+
+
+def test_merging_an_old_date_again_changes_nothing(spark):
+    root = data_dir("sf0.001")
+    job = jobs.Job(spark, root, name="test-old-date")
+    job.replay()
+    before = spark_rows(job.wh.current("canonical"), CELL_COLS)
+    jobs.run_daily(job, job.landed_dates()[0], run_id="again")
+    assert_same_rows(spark_rows(job.wh.current("canonical"), CELL_COLS), before)
+
+
 def test_star_refresh_publishes_and_registers_views(spark):
     fact = jobs.star_schema_refresh(spark, data_dir("sf0.001"))
     assert fact.count() > 0

@@ -24,6 +24,10 @@ def test_no_python_and_no_cartesian(spark, name):
     assert "CartesianProduct" not in plan
 
 
+def test_keywords_are_matched_without_comparing_all_pairs(spark):
+    assert "BroadcastNestedLoopJoin" not in _plan(queries.industry_scd2_history(spark, data_dir("sf0.001")))
+
+
 def test_source_filter_and_columns_reach_the_scan(spark):
     df = queries.flatten_year_cells(spark, data_dir("sf0.001"))
     plan = _plan(df)

@@ -34,17 +34,6 @@ def test_keyword_rules_in_force(spark, on, expected):
     assert {r.sub_vertical: r.industry_group for r in out.collect()} == expected
 
 
-def test_substring_join_equals_broadcast_join(spark, monkeypatch):
-    p = Pipeline(spark, data_dir("sf0.01"))
-    names = p.staged.select("sub_vertical", "ingestion_date").distinct()
-    rules = p.tables.industry_rules
-    a = dimensions.classify_keywords(names, "sub_vertical", rules, F.col("ingestion_date"))
-    monkeypatch.setattr(dimensions, "BROADCAST_RULES", 0)
-    b = dimensions.classify_keywords(names, "sub_vertical", rules, F.col("ingestion_date"))
-    cols = ["sub_vertical", "ingestion_date", "industry_group"]
-    assert_same_rows(spark_rows(a, cols), spark_rows(b, cols))
-
-
 def test_bracket_spec_in_force(spark):
     spec = spark.read.parquet(f"{data_dir('sf0.01')}/bracket_spec.parquet")
     early = {r.ev_bracket: (r.min_ev, r.ev_bracket_label) for r in dimensions.bracket_dimension(spec, FIRST).collect()}
