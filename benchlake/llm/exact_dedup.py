@@ -86,11 +86,11 @@ def duplicates(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The documents without exact copies, with all their columns."""
-    stay = duplicates(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")).distinct()
+    stay = duplicates(docs).where("kept").select(F.col("doc_id").alias("__keep_id"), F.col("text_sha256").alias("__keep_sha")).distinct()
     body = F.regexp_replace(F.coalesce("text", F.lit("")), BLANKS, "")
-    keyed = docs.withColumn("_text_sha", F.sha2(F.encode(body, "UTF-8"), 256))
-    kept = keyed.join(stay, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_sha") == F.col("_sha")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_text_sha"]).select(*docs.columns)
+    keyed = docs.withColumn("__text_sha", F.sha2(F.encode(body, "UTF-8"), 256))
+    kept = keyed.join(stay, F.col("doc_id").eqNullSafe(F.col("__keep_id")) & (F.col("__text_sha") == F.col("__keep_sha")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "__text_sha"]).select(*docs.columns)
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -128,12 +128,12 @@ def mix(docs: DataFrame) -> DataFrame:
     the edge of a source's target is kept whole.
     """
     taken = documents_taken(pieces(store(measured(docs), "sizes"))).where("taken > 0")
-    copies = taken.groupBy("doc_id", "key").agg(F.sum(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_copies"))
-    copies = copies.select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), "_copies")
-    rows = docs.withColumn("_mix_key", F.xxhash64("doc_id", "text", F.lit(7)))
-    rows = rows.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_mix_key") == F.col("_key")))
-    rows = rows.dropDuplicates(["doc_id", "_mix_key"])
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    copies = taken.groupBy("doc_id", "key").agg(F.sum(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("__mix_copies"))
+    copies = copies.select(F.col("doc_id").alias("__mix_id"), F.col("key").alias("__mix_key"), "__mix_copies")
+    rows = docs.withColumn("__mix_mix_key", F.xxhash64("doc_id", "text", F.lit(7)))
+    rows = rows.join(copies, F.col("doc_id").eqNullSafe(F.col("__mix_id")) & (F.col("__mix_mix_key") == F.col("__mix_key")))
+    rows = rows.dropDuplicates(["doc_id", "__mix_mix_key"])
+    return rows.withColumn("__mix_copy", F.explode(F.sequence(F.lit(1), F.col("__mix_copies")))).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
