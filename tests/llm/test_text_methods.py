@@ -77,8 +77,8 @@ def test_classifier_finds_held_out_toxic_texts():
     rng = random.Random(4)
     clean = lambda: [f"word{rng.randrange(300)}" for _ in range(40)]
     toxic = lambda: clean() + [rng.choice(["idiot", "moron"])]
-    unlabelled = [toxic() if i % 10 == 0 else clean() for i in range(1000)]
-    model = toxicity.fit([toxicity.text_features(" ".join(toxic())) for _ in range(100)], [toxicity.text_features(" ".join(t)) for t in unlabelled], 0.1)
+    unlabelled = [toxic() if i % 10 == 0 else clean() for i in range(5000)]
+    model = toxicity.fit([toxicity.text_features(" ".join(toxic())) for _ in range(500)], [toxicity.text_features(" ".join(t)) for t in unlabelled], 0.1)
     bad, good = (model.score([" ".join(make()) for _ in range(200)]) for make in (toxic, clean))
     assert (bad >= 0.5).mean() > 0.95 and (good >= 0.5).mean() < 0.02
     assert 0 <= model.score([None])[0] <= 1
