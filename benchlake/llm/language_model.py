@@ -193,7 +193,7 @@ def _score(batches: Iterator[pd.DataFrame], lexicon: Lexicon, weights: np.ndarra
 
 def lexicon_of(counts: DataFrame) -> Lexicon:
     """Classes and frequent counts from the counts of all words."""
-    top = counts.orderBy(F.desc("n"), "word").limit(CARRIED).toPandas()
+    top = counts.orderBy(F.desc("n"), "word").limit(CARRIED).toArrow().to_pandas()
     words = top[top.word != _END]
     singles = dict(zip(words.word[: FREQUENT - 1].tolist(), range(1, FREQUENT)))
     endings = counts.where(F.col("word") != _END).groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas()
