@@ -24,6 +24,8 @@ from .common import documents
 LENGTH = 2048
 END_ID = 1
 GROUP_DOCS = 8192
+#: Text that a task splits into words at a time.
+PORTION_CHARS = 1 << 20
 TOKENIZER = "word_bpe_49k.json"
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -131,9 +133,17 @@ def arrange(lengths: list[int], capacity: int) -> list[list[tuple[int, int, int]
     return sequences
 
 
+def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Cut batches into runs of rows with about PORTION_CHARS of text, which bounds the words held at once."""
+    for batch in batches:
+        behind = np.cumsum([len(t or "") for t in batch.text])
+        for _, rows in batch.groupby(behind // PORTION_CHARS):
+            yield rows
+
+
 def _rests(batches: Iterator[pd.DataFrame], path: str, length: int, end_id: int) -> Iterator[pd.DataFrame]:
     encoder = WordEncoder(path)
-    for batch in batches:
+    for batch in _portions(batches):
         texts = [(t or "").encode().split() for t in batch.text]
         encoder.learn(set().union(*texts))
         rows = []
