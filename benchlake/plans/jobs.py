@@ -14,6 +14,7 @@ assumes earlier dates are done.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +26,8 @@ from ..sources import documents, manifest, registry
 from ..sources.store import Warehouse
 from ..sources.tables import Tables
 
-# Landed document bytes merged per commit during a replay: a restart redoes at
-# most this much work, and each commit rewrites the canonical table once.
-REPLAY_CHUNK_BYTES = 256 << 30
+#: Flagged cells of every merged date, one partition a date.
+CELLS = "history/cells"
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -78,14 +78,8 @@ class Job:
     # Inputs --------------------------------------------------------------------------
 
     def landed_on(self, run_date) -> DataFrame:
-        """The landed files of one ingestion date: the stored copy when the landing step ran."""
-        bronze = self.wh.read("bronze")
-        d = F.lit(run_date).cast("date")
-        if bronze is not None:
-            stored = bronze.where(F.col("ingestion_date") == d)
-            return stored.select("path", "source_name", "metadata_id", "ingestion_date", "modification_time",
-                                 "length", "content")
-        return self.tables.landed_files.where(F.col("ingestion_date") == d)
+        """The landed files of one ingestion date, whichever run copied them."""
+        return self.tables.landed_files.where(F.col("ingestion_date") == F.lit(run_date).cast("date"))
 
     def last_landed_date(self):
         return self.tables.landed_files.agg(F.max("ingestion_date")).first()[0]
@@ -160,18 +154,36 @@ class Job:
         return validated
 
     def merge_valid(self, run_date) -> DataFrame:
-        """Upsert the date's valid cells into the canonical table and count the merge."""
-        validated = self.wh.current("silver/validated")
-        source = quality.valid_rows(validated.where(F.col("ingestion_date") == F.lit(run_date).cast("date")))
+        """Merge the date's valid cells into the canonical table and count the merge.
+
+        A date after all merged ones is upserted. For an earlier date, or one that
+        is merged again, table and counts are derived anew from the stored cells of
+        every date, so they never depend on the order or number of runs.
+        """
+        day = F.lit(run_date).cast("date")
+        validated = self.wh.current("silver/validated").where(F.col("ingestion_date") == day)
+        source = quality.valid_rows(validated)
         merge.assert_unique(source, merge.KEY)
-        target = self.wh.current("canonical")
-        if target is None:
-            target = self.spark.createDataFrame([], source.schema)
-        merged = session.materialize(merge.upsert(target, source), "merge")
-        self.wh.put_partitions(merge.upsert_counts(merged, run_date), "history/merge_metrics")
-        self.wh.publish(merged.drop("_merge"), "canonical", through=run_date)
+        self.wh.put_partitions(validated, CELLS)
+        done, target = self.merged_through(), self.wh.current("canonical")
+        if done is not None and run_date <= done:
+            self._derive_canonical(done)
+        else:
+            if target is None:
+                target = self.spark.createDataFrame([], source.schema)
+            merged = session.materialize(merge.upsert(target, source), "merge")
+            self.wh.put_partitions(merge.upsert_counts(merged, run_date), "history/merge_metrics")
+            self.wh.publish(merged.drop("_merge"), "canonical", through=run_date)
+        self.wh.put_partitions(self.landed_sizes(self.landed_on(run_date)), "history/merged_files")
         return self.wh.current("canonical")
 
+    def _derive_canonical(self, through) -> None:
+        """Publish the canonical table and the merge counts that the stored cells of all dates give."""
+        valid = quality.valid_rows(self.wh.read(CELLS))
+        dates = self.wh.read("history/quality").select("ingestion_date")
+        self.wh.put_partitions(merge.merge_metrics(valid, dates), "history/merge_metrics")
+        self.wh.publish(merge.canonical_from_valid(valid), "canonical", through=through)
+
     def build_gold(self) -> DataFrame:
         """Rebuild the four benchmark tables from the canonical table."""
         cells = self.wh.current("canonical")
@@ -192,47 +204,45 @@ class Job:
         """The last ingestion date that the canonical table holds, or None."""
         return self.wh.through("canonical")
 
-    def landed_bytes(self) -> list[tuple]:
-        """(ingestion_date, document bytes) per landed date, ascending; one row per calendar day."""
-        sizes = self.tables.landed_files.groupBy("ingestion_date").agg(
-            F.sum(F.coalesce(F.col("length"), F.lit(0))).alias("bytes")
+    def landed_sizes(self, landed: DataFrame) -> DataFrame:
+        """Number and bytes of the landed files per ingestion date, which tell when a late file has come."""
+        return landed.where("ingestion_date is not null").groupBy("ingestion_date").agg(
+            F.count(F.lit(1)).alias("files"), F.sum(F.coalesce(F.col("length"), F.lit(0))).cast("bigint").alias("bytes")
         )
-        return [(r[0], r[1]) for r in sizes.orderBy("ingestion_date").collect()]
-
-    def replay(self, until=None, chunk: int | None = None, max_chunks: int | None = None,
-               chunk_bytes: int = REPLAY_CHUNK_BYTES) -> DataFrame | None:
-        """Merge every landed date after the last merged one, up to ``until``, in date order.
-
-        Dates are processed set-wise, one chunk per commit: a chunk takes dates in
-        order while their landed bytes stay within ``chunk_bytes`` (and, with
-        ``chunk``, at most that many dates). Their cells are staged and validated
-        per date, their quality reports and merge counts written once per date,
-        and the canonical table advanced with one aggregation. Stopping between
-        chunks and calling again resumes.
+
+    def pending_dates(self, until=None) -> list:
+        """Landed dates that are not merged yet or got late files since, ascending; one value per calendar day."""
+        sizes = self.landed_sizes(self.tables.landed_files)
+        if until is not None:
+            sizes = sizes.where(F.col("ingestion_date") <= F.lit(until).cast("date"))
+        merged = self.wh.read("history/merged_files")
+        if merged is not None:
+            sizes = sizes.join(merged, ["ingestion_date", "files", "bytes"], "left_anti")
+        return [r[0] for r in sizes.select("ingestion_date").orderBy("ingestion_date").collect()]
+
+    def replay(self, until=None, period: str = "%Y") -> DataFrame | None:
+        """Merge every landed date up to ``until`` that is new or got late files.
+
+        The dates' cells are validated and stored one ``period`` (a date format; a
+        calendar year by default) at a time. The canonical table and all merge
+        counts then follow from the stored cells in one aggregation each. A call
+        after a stop does the pending dates again and ends in the same tables.
         """
-        done = self.merged_through()
-        pending = [(d, b) for d, b in self.landed_bytes()
-                   if d is not None and (done is None or d > done) and (until is None or d <= until)]
-        chunks: list[list] = []
-        size = 0
-        for d, b in pending:
-            full = bool(chunks) and (size + b > chunk_bytes or (chunk is not None and len(chunks[-1]) >= chunk))
-            if not chunks or full:
-                chunks.append([])
-                size = 0
-            chunks[-1].append(d)
-            size += b
-        for i, dates in enumerate(chunks):
-            if max_chunks is not None and i >= max_chunks:
-                break
-            self._replay_chunk(dates)
+        pending = self.pending_dates(until)
+        if pending:
+            sizes = session.materialize(
+                self.landed_sizes(self.tables.landed_files.where(F.col("ingestion_date").isin(pending))), "sizes")
+            for _, dates in itertools.groupby(pending, lambda d: d.strftime(period)):
+                self._store_cells(list(dates))
+            self._derive_canonical(max(filter(None, [pending[-1], self.merged_through()])))
+            self.wh.put_partitions(sizes, "history/merged_files")
         return self.wh.current("canonical")
 
-    def _replay_chunk(self, dates: list) -> None:
-        lo, hi = dates[0], dates[-1]
-        landed = self.tables.landed_files.where(F.col("ingestion_date").between(F.lit(lo), F.lit(hi)))
-        staged = flatten.staged_cells(landed)
-        validated = session.materialize(quality.validate(staged), "replay")
+    def _store_cells(self, dates: list) -> None:
+        """Store the flagged cells and the quality reports of some dates."""
+        landed = self.tables.landed_files.where(F.col("ingestion_date").isin(dates))
+        self.wh.put_partitions(quality.validate(flatten.staged_cells(landed)), CELLS)
+        validated = self.wh.read(CELLS).where(F.col("ingestion_date").isin(dates))
         now = F.current_timestamp()
         run_id = "replay_" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
         report = quality.quality_report(validated, run_id, now)
@@ -242,34 +252,6 @@ class Job:
         )
         self.wh.put_partitions(report.unionByName(empty), "history/quality")
 
-        valid = quality.valid_rows(validated)
-        existing = self.wh.current("canonical")
-        if existing is None:
-            existing = self.spark.createDataFrame([], valid.schema)
-        before = existing.count()
-        known = existing.select(*[F.col(c).alias(f"_known_{c}") for c in merge.KEY])
-        cond = [F.col(c).eqNullSafe(F.col(f"_known_{c}")) for c in merge.KEY]
-        unseen = valid.join(known, cond[0] & cond[1] & cond[2] & cond[3], "left_anti")
-        # Keys new to the table are inserted on their first date; every other valid cell updates.
-        inserted = merge.merge_metrics(unseen, wanted).select("ingestion_date", "inserted_rows", "output_rows")
-        source = valid.groupBy("ingestion_date").agg(F.count(F.lit(1)).alias("_src"))
-        counts = inserted.join(source, "ingestion_date", "left")
-        src = F.coalesce("_src", F.lit(0))
-        output = F.lit(before) + F.col("output_rows")
-        updated = src - F.col("inserted_rows")
-        counts = counts.select(
-            "ingestion_date",
-            src.cast("bigint").alias("source_rows"),
-            updated.cast("bigint").alias("updated_rows"),
-            F.col("inserted_rows").cast("bigint"),
-            (output - F.col("inserted_rows") - updated).cast("bigint").alias("copied_rows"),
-            output.cast("bigint").alias("output_rows"),
-        )
-        advanced = merge.canonical_from_valid(existing.unionByName(valid))
-        # Counts first: a stop before the commit leaves the dates pending, and they are counted again.
-        self.wh.put_partitions(counts, "history/merge_metrics")
-        self.wh.publish(advanced, "canonical", through=hi)
-
 
 # Jobs over a dataset folder ----------------------------------------------------------
 

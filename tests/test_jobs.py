@@ -25,9 +25,9 @@ CELL_COLS = ["valuation_id", "sub_vertical", "ev_bracket", "metric_type", "p25",
 def test_backfill_resumes_after_a_stop(spark):
     root = data_dir("sf0.01")
     job = jobs.Job(spark, root, name="test-backfill")
-    job.replay(chunk=10, max_chunks=1)
+    job.replay(until=job.landed_dates()[9])
     first = job.merged_through()
-    job.replay(chunk=10)
+    job.replay()
     assert job.merged_through() > first
     p = Pipeline(spark, root)
     assert_same_rows(spark_rows(job.wh.current("canonical"), CELL_COLS), spark_rows(p.canonical, CELL_COLS))
@@ -47,11 +47,12 @@ def test_daily_run_rerun_and_run_history(spark):
     job.replay(until=last - dt.timedelta(days=1))
     jobs.run_daily(job, last, run_id="run-1")
     once = spark_rows(job.wh.current("canonical"), CELL_COLS)
+    counts = job.wh.read("history/merge_metrics").where(F.col("ingestion_date") == last).collect()
     jobs.run_daily(job, last, run_id="run-2")
     assert_same_rows(spark_rows(job.wh.current("canonical"), CELL_COLS), once)
     assert_same_rows(once, spark_rows(Pipeline(spark, root).snapshot(last), CELL_COLS))
     metrics = job.wh.read("history/merge_metrics").where(F.col("ingestion_date") == last).collect()
-    assert len(metrics) == 1 and metrics[0].inserted_rows == 0
+    assert len(metrics) == 1 and metrics == counts
     quality = job.wh.read("history/quality").where(F.col("ingestion_date") == last).collect()
     assert [r.run_id for r in quality] == ["run-2"]
     runs = {r.run_id: r.status for r in audit.run_audit(
@@ -196,17 +197,46 @@ def test_daily_run_restarts_after_a_failed_step(spark, monkeypatch):
     assert ends[("second-try", "pipeline")] == "SUCCEEDED"
 
 
-def test_replay_chunks_follow_the_byte_budget(spark):
-    root = data_dir("sf0.001")
-    job = jobs.Job(spark, root, name="test-budget")
-    dates = job.landed_dates()
-    # A budget below any date's size commits one date per chunk.
-    job.replay(chunk_bytes=1, max_chunks=2)
-    assert job.merged_through() == dates[1]
-    # The default budget takes every remaining date of a small dataset in one commit.
-    commits = job.wh.read("_commits").where(F.col("table_name") == "canonical").count()
+def test_a_late_file_for_a_merged_date_is_merged(spark):
+    root, copy = data_dir("sf0.001"), tempfile.mkdtemp(prefix="late-")
+    for name in os.listdir(root):
+        if name != "landed_files.parquet":
+            os.symlink(os.path.join(root, name), os.path.join(copy, name))
+    files = pq.read_table(f"{root}/landed_files.parquet")
+    days = files.column("ingestion_date").to_pylist()
+    late = days.index(min(days))
+    os.mkdir(os.path.join(copy, "landed_files.parquet"))
+    pq.write_table(files.take([i for i in range(len(days)) if i != late]), f"{copy}/landed_files.parquet/a.parquet")
+    workspace = "file://" + tempfile.mkdtemp(prefix="late-job-")
+    jobs.Job(spark, copy, workspace).replay()
+    pq.write_table(files.take([late]), f"{copy}/landed_files.parquet/b.parquet")
+    job = jobs.Job(spark, copy, workspace)
+    assert job.pending_dates() == [min(days)]
     job.replay()
-    assert job.merged_through() == dates[-1]
-    assert job.wh.read("_commits").where(F.col("table_name") == "canonical").count() == commits + 1
     p = Pipeline(spark, root)
     assert_same_rows(spark_rows(job.wh.current("canonical"), CELL_COLS), spark_rows(p.canonical, CELL_COLS))
+    closed = merge.merge_metrics(p.valid, p.staged)
+    got = job.wh.read("history/merge_metrics").join(closed.select("ingestion_date"), "ingestion_date", "left_semi")
+    assert_same_rows(spark_rows(got, closed.columns), spark_rows(closed, closed.columns))
+
+
+def test_a_replay_stopped_between_periods_resumes(spark, monkeypatch):
+    root = data_dir("sf0.001")
+    job = jobs.Job(spark, root, name="test-periods")
+    real, calls = jobs.Job._store_cells, []
+
+    def stop(self, dates):
+        calls.append(dates)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        real(self, dates)
+
+    monkeypatch.setattr(jobs.Job, "_store_cells", stop)
+    with pytest.raises(RuntimeError):
+        job.replay(period="%Y-%m-%d")
+    monkeypatch.setattr(jobs.Job, "_store_cells", real)
+    assert job.merged_through() is None
+    job.replay()
+    assert job.merged_through() == job.landed_dates()[-1] and job.pending_dates() == []
+    assert_same_rows(spark_rows(job.wh.current("canonical"), CELL_COLS),
+                     spark_rows(Pipeline(spark, root).canonical, CELL_COLS))
