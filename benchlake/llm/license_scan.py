@@ -1,11 +1,9 @@
-"""Licence notices in texts: MinHash bands over text windows, then exact containment.
-
-Texts are read as overlapping windows of shingles, long enough that every notice
-lies whole in one of them. A window's shingles are thrown into bins by hash, and
-the smallest of each bin are its bands; with many more bins than shingles nearly
-every shingle is the smallest of its bin, so a notice of a single shingle is
-still retrieved from one of its two windows with a probability above 99.9 %. The share of the
-template's shingles that the window holds then decides.
+"""Licence notices in texts: lookup of shared word runs, then containment in a window.
+
+A notice is known by its runs of five words, or by all its words where it has
+fewer. Every run of a text that some notice holds is looked up. Overlapping
+windows, long enough that every notice lies whole in one of them, then tell
+which share of a notice's runs stands together.
 """
 
 from __future__ import annotations
@@ -15,43 +13,97 @@ from pyspark.sql import functions as F
 
 from .common import documents, once
 
+_GNU = [
+    ("GPL-2.0", "GNU General Public License", "GPL", "2"),
+    ("GPL-3.0", "GNU General Public License", "GPL", "3"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "LGPL", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "LGPL", "3"),
+    ("AGPL-3.0", "GNU Affero General Public License", "AGPL", "3"),
+]
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
 #: Common licence notices, by SPDX identifier.
 NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("MIT", "Released under the MIT License"),
+    ("MIT", "under the MIT License"),
+    ("MIT", "terms of the MIT License"),
+    ("MIT", "The MIT License (MIT)"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("BSD-2-Clause", "BSD 2-Clause"),
+    ("BSD-2-Clause", "Simplified BSD License"),
+    ("BSD-3-Clause", "BSD 3-Clause"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License version 3"),
-    ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("ISC", "under the ISC License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("BSL-1.0", "Boost Software License 1.0"),
+    ("MPL-2.0", "Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "Mozilla Public License, Version 2.0"),
+    ("MPL-2.0", "Mozilla Public License 2.0"),
+    ("EPL-2.0", "Eclipse Public License v2.0"),
+    ("EPL-2.0", "Eclipse Public License v. 2.0"),
+    ("EPL-2.0", "Eclipse Public License 2.0"),
+    ("OFL-1.1", "SIL Open Font License, Version 1.1"),
+    ("CC0-1.0", "CC0 1.0"),
+    ("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
+    *((f"CC-{kind}-{v}", text) for kind, name in _CREATIVE_COMMONS.items() for v in ("2.0", "2.5", "3.0", "4.0") for text in (
+        f"CC {kind} {v}", f"Creative Commons {name} {v}", f"creativecommons.org/licenses/{kind}/{v}",
+    )),
+    *((licence, text) for licence, name, short, v in _GNU for text in (
+        f"{name} version {v}", f"{name} v{v}", f"under the {short}v{v}", f"under the {short} v{v}", f"SPDX-License-Identifier: {short}-{v}",
+        f"under the terms of the {name} as published by the Free Software Foundation, either version {v} of the License",
+    )),
+    *((licence, f"SPDX-License-Identifier: {licence}") for licence in (
+        "Apache-2.0", "MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Zlib", "Unlicense", "BSL-1.0", "MPL-2.0", "EPL-2.0", "OFL-1.1", "CC0-1.0",
+    )),
 ]
 SHINGLE = 5
 CONTAINED = 0.8
 WINDOW = 128
-_BIN_BITS = 14
 
 
-def _shingled(df: DataFrame) -> DataFrame:
-    """Add ``shingles``, the hashes of all runs of five words of the column text, in order."""
-    df = once(df, "_words", F.transform(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)), lambda w: F.xxhash64(w)))
-    run = lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(SHINGLE)])
-    starts = F.when(F.size("_words") >= SHINGLE, F.sequence(F.lit(0), F.size("_words") - SHINGLE))
-    return once(df, "shingles", F.transform(starts, run)).drop("_words")
+def _worded(df: DataFrame) -> DataFrame:
+    """Add ``words``, the hashes of the words of the column text, in order."""
+    found = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    return once(df, "words", F.transform(found, lambda w: F.xxhash64(w)))
 
 
-def templates(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
-    """licence, template number and shingles of each notice of at least five words and at most half a window."""
-    rows = spark.createDataFrame([(i, *n) for i, n in enumerate(notices)], "template int, licence string, text string")
-    rows = _shingled(rows).select("template", "licence", F.array_distinct("shingles").alias("shingles")).where("size(shingles) > 0")
-    if rows.where(F.size("shingles") > WINDOW // 2).count():
-        raise ValueError(f"a notice may hold at most {WINDOW // 2} shingles; give longer texts in parts")
-    return rows
+def _run(at: Column, width: int) -> Column:
+    return F.xxhash64(*[F.get("words", at + k) for k in range(width)])
+
+
+def _starts(width: int) -> Column:
+    """Where the runs of ``width`` words begin; none in shorter texts."""
+    return F.when(F.size("words") >= width, F.sequence(F.lit(0), F.size("words") - width)).otherwise(F.array().cast("array<int>"))
 
 
-def _bin(shingle: Column) -> Column:
-    return F.shiftright(shingle, 64 - _BIN_BITS)
+def _hits(width: int, keys: list[int]) -> Column:
+    """Where runs of ``width`` words with a hash among ``keys`` begin, and the hashes."""
+    at = F.filter(_starts(width), lambda i: _run(i, width).isin(keys))
+    return F.transform(at, lambda i: F.struct(i.alias("at"), _run(i, width).alias("shingle")))
+
+
+def templates(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
+    """template number, licence, width and shingles of each notice.
+
+    A notice shorter than a shingle is one shingle of its own width. Notices
+    need at least one word and may hold at most half a window of shingles.
+    """
+    rows = _worded(spark.createDataFrame([(i, *n) for i, n in enumerate(notices)], "template int, licence string, text string"))
+    shingles = F.transform(_starts(SHINGLE), lambda i: _run(i, SHINGLE))
+    for width in range(1, SHINGLE):
+        shingles = F.when(F.size("words") == width, F.array(_run(F.lit(0), width))).otherwise(shingles)
+    rows = rows.select("template", "licence", F.least(F.size("words"), F.lit(SHINGLE)).alias("width"), F.array_distinct(shingles).alias("shingles"))
+    if rows.where(~F.size("shingles").between(1, WINDOW // 2)).count():
+        raise ValueError(f"a notice needs words and may hold at most {WINDOW // 2} shingles; give longer texts in parts")
+    return rows
 
 
 def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -59,21 +111,25 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None)
 
     containment is the share of the best-matching notice's shingles that stand
     together in the text, at least 0.8; first_word is where the first window
-    with a match begins. Case and punctuation don't count. Null and short texts
-    match nothing; rows that repeat a doc_id are reported together.
+    with a match begins. Case and punctuation don't count. Null texts match
+    nothing; rows that repeat a doc_id are reported together.
     """
-    known = templates(docs.sparkSession, notices or NOTICES)
-    keys = [k for row in known.collect() for k in row.shingles]  # as many as the notices hold
+    spark = docs.sparkSession
+    known = templates(spark, notices or NOTICES).collect()  # as many as there are notices
+    keys: dict[int, set[int]] = {}
+    for row in known:
+        keys.setdefault(row.width, set()).update(row.shingles)
+    held = spark.createDataFrame(
+        [(k, r.template, r.licence, len(r.shingles)) for r in known for k in r.shingles], "shingle long, template int, licence string, size int"
+    )
+    hits = F.concat(*[_hits(width, sorted(keys[width])) for width in sorted(keys)])
+    rows = _worded(docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()))
+    rows = rows.select("row", "doc_id", F.explode(hits).alias("hit")).select("row", "doc_id", "hit.at", "hit.shingle")
     step = WINDOW // 2
-    starts = F.when(F.size("shingles") > 0, F.sequence(F.lit(0), F.greatest(F.size("shingles") - 1, F.lit(0)), F.lit(step)))
-    windows = F.transform(starts, lambda s: F.struct(s.alias("start"), F.slice("shingles", s + 1, WINDOW).alias("items")))
-    rows = _shingled(docs.select("doc_id", "text")).select("doc_id", F.explode(windows).alias("window"))
-    rows = once(rows.select("doc_id", "window.start", "window.items"), "ordered", F.array_sort("items")).drop("items")
-    least = lambda x, i: x.isin(keys) & ((i == 0) | (_bin(x) != _bin(F.get("ordered", i - 1))))
-    hits = rows.select("doc_id", "start", "ordered", F.explode(F.filter("ordered", least)).alias("band"))
-    banded = known.select("template", "licence", "shingles", F.explode("shingles").alias("band"))
-    held = F.size(F.array_intersect("ordered", "shingles")) / F.size("shingles")
-    found = hits.join(F.broadcast(banded), "band").withColumn("containment", held).where(F.col("containment") >= CONTAINED)
+    last = F.floor(F.col("at") / step) * step
+    rows = rows.withColumn("start", F.explode(F.array_distinct(F.array(last, F.greatest(last - step, F.lit(0))))))
+    together = rows.join(F.broadcast(held), "shingle").groupBy("row", "doc_id", "start", "template", "licence", "size")
+    found = together.agg((F.size(F.collect_set("shingle")) / F.col("size")).alias("containment")).where(F.col("containment") >= CONTAINED)
     return found.groupBy("doc_id", "licence").agg(F.max("containment").alias("containment"), F.min("start").alias("first_word"))
 
 

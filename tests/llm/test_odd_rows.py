@@ -64,6 +64,18 @@ def test_secrets_and_licences(docs):
     assert {(r.doc_id, r.licence) for r in found} == {(1, "MIT"), (2, "MIT")}
 
 
+def test_every_notice_is_found_and_told_from_the_others(spark):
+    texts = [(i, f"so {text} so") for i, (_, text) in enumerate(license_scan.NOTICES)]
+    found = license_scan.find_notices(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [(i, licence) for i, (licence, _) in enumerate(license_scan.NOTICES)]
+
+
+def test_short_notices_are_found(spark):
+    rows = [(1, "(c) 2020 Somebody. All Rights Reserved."), (2, "all rights are reserved"), (3, "x " * 200 + "all rights reserved")]
+    found = license_scan.find_notices(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert _by_id(found, "licence", "first_word") == {1: ("LicenseRef-All-Rights-Reserved", 0), 3: ("LicenseRef-All-Rights-Reserved", 128)}
+
+
 def test_texts_are_counted_packed_and_compared(docs):
     folder = os.environ["TOKENIZER_DIR"]
     counted = token_counts.count_tokens(docs, os.path.join(folder, token_counts.MODEL)).collect()
