@@ -76,6 +76,12 @@ def test_short_notices_are_found(spark):
     assert _by_id(found, "licence", "first_word") == {1: ("LicenseRef-All-Rights-Reserved", 0), 3: ("LicenseRef-All-Rights-Reserved", 128)}
 
 
+def test_a_notice_of_one_run_is_found_among_any_other_words(spark):
+    texts = [(i, " ".join(f"w{i}x{k}" for k in range(110)) + " Released under the MIT License") for i in range(3000)]
+    found = license_scan.find_notices(spark.createDataFrame(texts, "doc_id long, text string"), [("MIT", "Released under the MIT License")])
+    assert found.count() == len(texts)
+
+
 def test_texts_are_counted_packed_and_compared(docs):
     folder = os.environ["TOKENIZER_DIR"]
     counted = token_counts.count_tokens(docs, os.path.join(folder, token_counts.MODEL)).collect()
