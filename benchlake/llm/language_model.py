@@ -6,8 +6,14 @@ endings. The class softmax sees hashed features of the history: the class
 before, the last two frequent words however far back (skips), and their
 combinations. Its statistics, how often each class follows each history, come
 from all training texts; the gradient is computed over them on the executors,
-round by round. Word counts cover the whole vocabulary: the most frequent words
-travel with the tasks, all others are looked up by a join.
+round by round.
+
+Counts of words, of neighbouring words and of words one apart cover the whole
+vocabulary and grow with the corpus. Each part of the texts names the pairs it
+holds and gets back how often they occur in all training texts. The pairs seen
+after a history are then mixed with what the class model expects, so that the
+probabilities of all words still sum to one. How much the class model weighs is
+chosen by leaving every training token out of its own counts once.
 """
 
 from __future__ import annotations
@@ -19,7 +25,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import documents, held_out_part, release, store
@@ -29,6 +36,10 @@ CONTEXTS = CLASSES * FREQUENT * FREQUENT
 FEATURES = 1 << 12
 #: Words whose counts travel with the tasks.
 CARRIED = 500_000
+#: Characters of the texts that are scored together.
+PART_CHARS = 4_000_000
+#: How many sightings of a history the class model may weigh as much as; at the last it stands alone.
+WEIGHTS = np.array([30.0, 300.0, 3e3, 3e4, 3e5, 1e15])
 _END = -1  # stands for the end of a text where others have a word's hash
 _PARTS = 8
 
@@ -78,6 +89,7 @@ class Lexicon:
     total: int
     distinct: int
     room: int = 1_000_000
+    table: np.ndarray | None = None  # by context and class: logarithms of the class's probability for each count of a word
 
     def start(self) -> None:
         """Forget the words met so far."""
@@ -170,25 +182,89 @@ def fit(cells: DataFrame, rounds: int = 30, rate: float = 0.3) -> np.ndarray:
     return weights.astype(np.float32)
 
 
-def _score(batches: Iterator[pd.DataFrame], lexicon: Lexicon, weights: np.ndarray) -> Iterator[pd.DataFrame]:
-    """What can be said of each document before its rarer words are looked up."""
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Number the parts in which texts are scored."""
+    part, chars = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        ends = chars + batch.text.str.len().fillna(0).astype("int64").cumsum()
+        yield batch.assign(doc_id=batch.doc_id.astype("Int64"), part=part + ends // PART_CHARS)
+        chars = int(ends.iloc[-1]) if len(ends) else chars
+
+
+def _key(first: np.ndarray, second: np.ndarray | int, kind: int) -> np.ndarray:
+    """Hashes of pairs of hashes."""
+    x = first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(kind)
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) + np.asarray(second).astype(np.uint64)
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (x ^ (x >> np.uint64(32))).view(np.int64)
+
+
+def gram_keys(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Four keys of each token: the word, it after the word before, it after the word before that, and the latter alone."""
+    before, older = np.roll(hashes, 1), np.roll(hashes, 2)  # a text's first word follows the end of another
+    older[starts] = _END - 1
+    return np.stack([hashes, _key(before, hashes, 1), _key(older, hashes, 2), _key(older, 0, 3)])
+
+
+def _read(texts: pd.Series, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and classes of all tokens, and where each text begins."""
+    hashes, kinds, starts, n = [], [], [], 0
+    for at in range(0, len(texts), 1000):
+        (found, kind, _), first = lexicon.look_up([words_of(t) for t in texts.iloc[at : at + 1000]])
+        hashes.append(found)
+        kinds.append(kind)
+        starts.append(first + n)
+        n += len(found)
+    return np.concatenate(hashes), np.concatenate(kinds), np.concatenate(starts)
+
+
+def _grams(batches: Iterator[pd.DataFrame], lexicon: Lexicon) -> Iterator[pd.DataFrame]:
+    """All keys of each part, with their counts in its training texts."""
     lexicon.start()
-    table = np.concatenate([class_logs(weights, part) for part in np.array_split(np.arange(CONTEXTS), 16)]) / np.log(10)
-    table -= np.log10(lexicon.sizes)
     for batch in batches:
-        for at in range(0, len(batch), 1000):
-            part = batch[at : at + 1000]
-            (hashes, kinds, counts), starts = lexicon.look_up([words_of(t) for t in part.text])
-            here = counts >= 0
-            logs = np.where(here, np.log10(np.maximum(counts, 0) + 0.5), 0.0)
-            yield pd.DataFrame({
-                "row": part.row.to_numpy(), "doc_id": part.doc_id.astype("Int64").array, "held_out": part.held_out.to_numpy(),
-                "n_tokens": np.diff(np.append(starts, len(kinds))),
-                "n_known": np.add.reduceat((counts > 0).astype(np.int64), starts),
-                "logs": np.add.reduceat(logs, starts),
-                "history": np.add.reduceat(table[histories(kinds, starts), kinds].astype(float), starts),
-                "rare": [h[~k] for h, k in zip(np.split(hashes, starts[1:]), np.split(here, starts[1:]))],
-            })
+        for part, rows in batch.groupby("part"):
+            hashes, _, starts = _read(rows.text, lexicon)
+            learnt = np.repeat(~rows.held_out.to_numpy(bool), np.diff(np.append(starts, len(hashes))))
+            keys, number = np.unique(gram_keys(hashes, starts), return_inverse=True)
+            n = np.bincount(number.ravel(), np.tile(learnt, 4), len(keys)).astype(np.int64)
+            yield pd.DataFrame({"part": part, "key": keys, "n": n})
+
+
+def mixed(expected: np.ndarray, counts: np.ndarray, weight: float) -> np.ndarray:
+    """Probabilities from those of the class model and the counts of pairs and their histories.
+
+    ``counts`` has rows for the pair with the word before, that word, the pair
+    with the word before that, and that one.
+    """
+    pair, before, apart, older = counts
+    return (pair + weight * (apart + weight * expected) / (older + weight)) / (before + weight)
+
+
+def _score(rows: pd.DataFrame, totals: pd.DataFrame, lexicon: Lexicon, weights: np.ndarray) -> pd.DataFrame:
+    """Score the texts of one part; ``totals`` has the counts of keys that other parts hold too."""
+    if lexicon.table is None:
+        lexicon.start()
+        lexicon.table = np.concatenate([class_logs(weights, part) for part in np.array_split(np.arange(CONTEXTS), 16)]) - np.log(lexicon.sizes)
+    hashes, kinds, starts = _read(rows.text, lexicon)
+    sizes = np.diff(np.append(starts, len(hashes)))
+    learnt = np.repeat(~rows.held_out.to_numpy(bool), sizes)
+    keys, number = np.unique(gram_keys(hashes, starts), return_inverse=True)
+    number = number.reshape(4, -1)
+    known = np.bincount(number.ravel(), np.tile(learnt, 4), len(keys))
+    known[np.searchsorted(keys, totals.key.to_numpy(np.int64))] = totals.total.to_numpy()
+    word, pair, apart, older = known[number]
+    before = np.roll(word, 1)
+    share = np.exp(lexicon.table[histories(kinds, starts), kinds].astype(float))
+    counts = np.stack([pair, before, apart, older])
+    scores = [np.add.reduceat(np.log10(mixed(share * (word + 0.5), counts, w)), starts) for w in WEIGHTS]
+    # Each training token as if it had not been counted.
+    rest, left = share[learnt] * (word[learnt] - 0.5), counts[:, learnt] - 1
+    trials = [float(np.log10(mixed(rest, left, w)).sum()) for w in WEIGHTS]
+    return pd.DataFrame({
+        "doc_id": rows.doc_id.astype("Int64").array, "held_out": rows.held_out.to_numpy(), "n_tokens": sizes,
+        "n_known": np.add.reduceat((word > 0).astype(np.int64), starts), "logs": np.add.reduceat(np.log10(word + 0.5), starts),
+        "scores": list(np.stack(scores, axis=1)), "trials": [trials] + [None] * (len(rows) - 1),
+    })
 
 
 def lexicon_of(counts: DataFrame) -> Lexicon:
@@ -230,16 +306,20 @@ def score_texts(docs: DataFrame, folds: int = 5, held_out: int = 1) -> DataFrame
     cells = store(follow.repartition(_PARTS, F.floor(F.col("cell") / CLASSES)), "histories")
     weights = fit(cells)
     release(cells)
-    schema = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, logs double, history double, rare array<long>"
-    numbered = rows.withColumn("row", F.monotonically_increasing_id())
-    scored = store(numbered.mapInPandas(lambda b: _score(b, lexicon, weights), schema), "scored")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
-    rare = rare.groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rest"))
-    logs = F.col("logs") + F.coalesce("rest", F.lit(0.0))
+    release(counts)
+    texts = store(rows.mapInPandas(_parts, "doc_id long, text string, held_out boolean, part long"), "texts")
+    grams = texts.select("text", "held_out", "part").mapInPandas(lambda b: _grams(b, lexicon), "part long, key long, n long")
+    totals = grams.withColumn("total", F.sum("n").over(Window.partitionBy("key"))).where("total > n").select("part", "key", "total")
+    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, scores array<double>, trials array<double>"
+    together = texts.groupBy("part").cogroup(totals.groupBy("part"))
+    scored = store(together.applyInPandas(lambda rows, totals: _score(rows, totals, lexicon, weights), schema), "scored")
+    release(texts)
+    trials = scored.agg(*[F.sum(F.get("trials", F.lit(i))) for i in range(len(WEIGHTS))]).first()
+    best = max(range(len(WEIGHTS)), key=lambda i: (trials[i] or 0.0, i))
     level = float(np.log10(lexicon.total + 0.5 * (lexicon.distinct + 1)))
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(lexicon.total).cast("long").alias("train_tokens"), (logs - F.col("n_tokens") * level).alias("base_score"), (logs + F.col("history")).alias("score"),
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(lexicon.total).cast("long").alias("train_tokens"),
+        (F.col("logs") - F.col("n_tokens") * level).alias("base_score"), F.get("scores", F.lit(best)).alias("score"),
     )
 
 

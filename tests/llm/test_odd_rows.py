@@ -1,6 +1,7 @@
 """Every corpus operator on nulls, empty and long texts, repeated rows, clashing columns and empty tables."""
 
 import os
+import random
 
 import pytest
 
@@ -99,6 +100,14 @@ def test_scores(spark, docs):
     assert toxicity.drop_toxic(docs, labels).columns == docs.columns
 
 
+def test_language_model_learns_which_rare_words_follow_each_other(spark):
+    # Made-up texts of word pairs: every word is rare and has one ending, so only its neighbour tells it.
+    rng = random.Random(7)
+    pairs = [(i, " ".join(f"a{k}xx b{k}xx" for k in rng.choices(range(300), k=50))) for i in range(600)]
+    scored = language_model.score_texts(spark.createDataFrame(pairs, "doc_id long, text string")).where("held_out").collect()
+    assert sum(r.score - r.base_score for r in scored) / sum(r.n_tokens for r in scored) > 1
+
+
 def test_empty_table(spark, docs):
     none, folder = docs.limit(0), os.environ["TOKENIZER_DIR"]
     labels = spark.createDataFrame([], "doc_id long, toxic int")

@@ -101,6 +101,12 @@ def test_class_probabilities_sum_to_one():
     assert np.allclose(np.exp(logs).sum(axis=1), 1)
 
 
+def test_mixed_probabilities_sum_to_one():
+    pair, apart, expected = np.array([3, 0, 1]), np.array([0, 2, 0]), np.array([0.5, 0.3, 0.2])
+    for weight in language_model.WEIGHTS:
+        assert np.isclose(language_model.mixed(expected, np.stack([pair, 0 * pair + 4, apart, 0 * pair + 2]), weight).sum(), 1)
+
+
 def test_histories_stay_inside_their_text():
     kinds, starts = np.array([1, 40, 2, 0, 41, 0]), np.array([0, 4])
     parts = [(c // 1024, c // 32 % 32, c % 32) for c in language_model.histories(kinds, starts).tolist()]
