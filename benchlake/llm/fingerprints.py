@@ -2,7 +2,8 @@
 
 Common words such as articles and prepositions are spread evenly over running
 text. Each of them, with the two content words that follow, makes a signature,
-and a document's fingerprint is the set of its signatures. Two fingerprints are
+and a document's fingerprint is the set of its signatures. Where common words
+are far apart, the words between them are signatures themselves. Two fingerprints are
 compared by their Jaccard similarity, which the smaller set's size over the
 larger's bounds from above: fingerprints fall into classes of length, and those
 more than one class apart need no comparison.
@@ -35,6 +36,8 @@ ANCHORS = frozenset(
     "al con del el los las no por se su y".split()
 )
 CHAIN = 2
+#: A signature's common word speaks for so many words behind it.
+REACH = 8
 #: Least similarity at which a comparison matters; it sets the width of the length classes.
 LEAST = 0.8
 #: Neighbouring documents meet in chunks of about this many, in at most MOST_CHUNKS.
@@ -57,8 +60,9 @@ class WordHashes(dict):
 def signatures(text: str, hashes_of: WordHashes) -> np.ndarray:
     """The sorted distinct signatures of a whole text as 32-bit numbers.
 
-    Where no common word has two content words behind it, each word is a
-    signature; a text without words has none.
+    A common word makes a signature if two content words follow. Every word
+    without such a common word among the last eight before it is a signature
+    by itself. A text without words has none.
     """
     words = text.split()
     hashes = np.fromiter(map(hashes_of.__getitem__, words), np.uint64, len(words))
@@ -68,12 +72,14 @@ def signatures(text: str, hashes_of: WordHashes) -> np.ndarray:
     follow = np.searchsorted(content, anchors)
     whole = follow + CHAIN <= len(content)
     anchors, follow = anchors[whole], follow[whole]
-    if not len(anchors):
-        return np.unique((hashes >> np.uint64(32)).astype("<u4"))
+    places = np.arange(len(hashes))
+    last = np.concatenate([[-REACH - 1], anchors])[np.searchsorted(anchors, places, side="right")]
+    alone = hashes[places - last > REACH]
     chain = hashes[anchors]
     for k in range(CHAIN):
         chain = (chain ^ (chain >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93) + hashes[content[follow + k]]
-    return np.unique(((chain * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(32)).astype("<u4"))
+    marks = np.concatenate([chain * np.uint64(0xD6E8FEB86659FD93), alone])
+    return np.unique((marks >> np.uint64(32)).astype("<u4"))
 
 
 def length_class(size: int) -> int:

@@ -101,6 +101,15 @@ def test_class_probabilities_sum_to_one():
     assert np.allclose(np.exp(logs).sum(axis=1), 1)
 
 
+def test_fingerprints_of_texts_with_few_common_words_react_in_proportion():
+    known, words = fingerprints.WordHashes(), [f"w{i}" for i in range(128)]
+    for place in (3, 60, 100):
+        text = words[:place] + ["the"] + words[place:]
+        a, b = (fingerprints.signatures(" ".join(t), known) for t in (text, text[:64] + [f"v{i}" for i in range(64)]))
+        assert 0.25 < fingerprints.likeness(a, b) < 0.42
+    assert len(fingerprints.signatures("the cat", known)) == 2 and not len(fingerprints.signatures(" . ", known))
+
+
 def test_mixed_probabilities_sum_to_one():
     pair, apart, expected = np.array([3, 0, 1]), np.array([0, 2, 0]), np.array([0.5, 0.3, 0.2])
     for weight in language_model.WEIGHTS:
