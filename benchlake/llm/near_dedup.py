@@ -13,6 +13,7 @@ are returned.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,13 +27,19 @@ from .components import components
 
 SHINGLE = 5
 PERCENT = 85
-#: A pair at 85 % similarity shares no band with probability (1 - 0.85 ** 8) ** 40, about 3 in a million.
-BANDS, ROWS = 40, 8
+ROWS = 8
+#: Share of the pairs at the least similarity that may have no band in common.
+MISSED = 3e-6
 #: Most shingles of one block in a comparison of blocks.
 BLOCK_SHINGLES = 1_500_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # an odd multiplier, 2 ** 64 over the golden ratio
 
 
+def bands_for(percent: int) -> int:
+    """How many bands find pairs of this similarity but for a share of ``MISSED``: 40 at 85 %, 70 at 80 %."""
+    return math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** ROWS))
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit numbers evenly (a multiply-and-shift finaliser)."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -56,7 +63,7 @@ def shingles(text: str | None, width: int = SHINGLE) -> np.ndarray:
     return np.unique(rolled)
 
 
-def sketch(items: np.ndarray, bins: int = BANDS * ROWS) -> np.ndarray:
+def sketch(items: np.ndarray, bins: int) -> np.ndarray:
     """Fast similarity sketch of a non-empty set of hashes: one number for each bin."""
     out = np.full(bins, np.iinfo(np.uint64).max, np.uint64)
     low = np.uint64((1 << 50) - 1)
@@ -72,8 +79,8 @@ def sketch(items: np.ndarray, bins: int = BANDS * ROWS) -> np.ndarray:
     return out
 
 
-def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    places = np.arange(BANDS, dtype=np.uint64)
+def _bands(batches: Iterator[pd.DataFrame], bands: int) -> Iterator[pd.DataFrame]:
+    places = np.arange(bands, dtype=np.uint64)
     for batch in batches:
         for at in range(0, len(batch), 500):
             rows = []
@@ -83,7 +90,7 @@ def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 keys = None
                 if len(items):
                     folded = places
-                    for part in sketch(items).reshape(BANDS, ROWS).T:
+                    for part in sketch(items, bands * ROWS).reshape(bands, ROWS).T:
                         folded = _mixed(folded * _STEP + part)
                     keys = folded.view(np.int64)
                 rows.append((doc_id, len(items), same, keys))
@@ -131,23 +138,23 @@ def joined(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> l
     return links
 
 
-def _link_family(rows: pd.DataFrame) -> pd.DataFrame:
+def _link_family(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     rows = rows.sort_values("doc_id")
-    links = joined(rows.doc_id.to_numpy(), [np.frombuffer(x, np.uint64) for x in rows["items"]])
+    links = joined(rows.doc_id.to_numpy(), [np.frombuffer(x, np.uint64) for x in rows["items"]], percent)
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def classes(docs: DataFrame) -> DataFrame:
+def classes(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every document.
 
     Documents are linked when their sets of five-word shingles, without case,
-    are at least 85 % alike. component_id is the smallest doc_id that links
+    are at least ``percent`` % alike. component_id is the smallest doc_id that links
     reach. Texts without words are linked with nothing. doc_id must be unique;
     rows that repeat one count as one document, with the text that sorts first,
     and rows without doc_id are left out.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    rows = store(texts.mapInPandas(_bands, "doc_id long, n_shingles long, same binary, bands array<long>"), "sketches")
+    rows = store(texts.mapInPandas(lambda b: _bands(b, bands_for(percent)), "doc_id long, n_shingles long, same binary, bands array<long>"), "sketches")
     found = rows.where("n_shingles > 0")
     copies = store(found.groupBy("same").agg(F.min("doc_id").alias("first")), "copies")
     same = found.select("doc_id", "same").join(copies, "same").where("doc_id > first").select("first", "doc_id")
@@ -165,19 +172,19 @@ def classes(docs: DataFrame) -> DataFrame:
     placed = sets.join(weight.select("family", parts), "family").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
     met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     met = met.withColumn("pair", F.struct("family", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y")))
-    links = met.select("pair", "doc_id", "items").groupBy("pair").applyInPandas(_link_family, "a long, b long")
+    links = met.select("pair", "doc_id", "items").groupBy("pair").applyInPandas(lambda rows: _link_family(rows, percent), "a long, b long")
     reached = components(links.union(same)).withColumnRenamed("node", "_node")
     out = rows.join(reached, rows.doc_id == reached["_node"], "left")
     root = F.coalesce("component", "doc_id")
     return out.select("doc_id", "n_shingles", root.alias("component_id"), (root == F.col("doc_id")).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One document of each group of near duplicates, with all its columns.
 
     Rows without doc_id can't be compared by id and stay.
     """
-    gone = classes(docs).where("not kept").select("doc_id")
+    gone = classes(docs, percent).where("not kept").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from benchlake.llm import exact_dedup, fingerprints, language_model, license_scan, mixing, near_dedup, packing, secret_scan, token_counts, toxicity
 
 LONG = " ".join(f"w{i % 977}x{i % 31}" for i in range(30_000))
@@ -48,6 +49,14 @@ def test_near_copies(docs):
     assert near_dedup.drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_pipeline_drops_texts_four_fifths_alike(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:90] + ["x"] * 2 + [f"v{i}" for i in range(8)]))]  # 86 of 106 shingles shared
+    pair = spark.createDataFrame(rows, "doc_id long, text string")
+    assert near_dedup.classes(pair).where("kept").count() == 2
+    assert [r.doc_id for r in corpus_pipeline.distinct(spark, pair, "").collect()] == [1]
+
+
 def test_mix(docs):
     rows = mixing.documents_taken(mixing.pieces(mixing.measured(docs))).collect()
     assert len(rows) == len(ROWS) and all(0 <= r.taken <= 3 * r["size"] for r in rows)
