@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from .common import BLANKS, documents, once, release, store
 
 BLOCK_CHARS = 4096
-_KEY = ["doc_id", "text_sha256"]
+_KEY = ["row", "doc_id", "text_sha256"]
 
 
 def _stripped(docs: DataFrame) -> DataFrame:
-    """doc_id, length of the original text, the text without white space and its digest."""
+    """row number, doc_id, length of the original text, the text without white space and its digest."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select("doc_id", F.char_length(text).alias("n_chars"), F.regexp_replace(text, BLANKS, "").alias("_raw"))
-    rows = once(rows.select("doc_id", "n_chars", "_raw"), "body", F.col("_raw")).drop("_raw")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.char_length(text).alias("n_chars"), F.regexp_replace(text, BLANKS, "").alias("_raw"))
+    rows = once(rows.select("row", "doc_id", "n_chars", "_raw"), "body", F.col("_raw")).drop("_raw")
     return rows.withColumn("text_sha256", F.sha2(F.encode("body", "UTF-8"), 256))
 
 
@@ -45,7 +45,7 @@ def _named(rows: DataFrame, value: str) -> DataFrame:
 
 
 def text_names(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """One row per document with ``n_blocks`` and ``name``; texts are equal exactly when both are."""
+    """One row per row of ``docs`` with ``n_blocks`` and ``name``; texts are equal exactly when both are."""
     cut = F.regexp_extract_all("body", F.lit("(?s).{1,%d}" % block_chars), F.lit(0))
     rows = once(_stripped(docs), "blocks", cut).select(
         *_KEY, "n_chars", F.size("blocks").alias("n_blocks"), F.posexplode_outer("blocks").alias("pos", "value")

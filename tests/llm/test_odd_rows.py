@@ -37,6 +37,11 @@ def test_exact_copies(docs):
     assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 1, 2, 5, 6, 7, 9, 11]
 
 
+def test_repeated_rows_with_long_texts_are_counted_each(spark):
+    rows = spark.createDataFrame([(1, LONG), (1, LONG), (None, LONG), (None, LONG)], "doc_id long, text string")
+    assert [r.group_size for r in exact_dedup.duplicates(rows).collect()] == [4] * 4
+
+
 def test_small_blocks_give_the_same_names(docs):
     small, large = (_by_id(exact_dedup.duplicates(docs, n), "keep_id", "group_size") for n in (5000, 100_000))
     assert small == large
