@@ -7,6 +7,7 @@ are far apart, the words between them are signatures themselves. Two fingerprint
 compared by their Jaccard similarity, which the smaller set's size over the
 larger's bounds from above: fingerprints fall into classes of length, and those
 more than one class apart need no comparison.
+The class is given for such searches; this module itself compares neighbours only.
 
 To see how a fingerprint reacts to an edit, every document is also compared
 with itself after half of it was replaced by the next document's text.
