@@ -17,6 +17,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,9 +30,12 @@ from .common import documents, store
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 #: Text of one part, and most text of distinct chunks that a task remembers.
-PART_CHARS = 8 << 20
-ROOM_CHARS = 8 << 20
-_CHUNK_END = re.compile(r"(?<=\S)(?= )")
+PART_CHARS = 2 << 20
+ROOM_CHARS = 2 << 20
+#: Chunks that are tokenised at a time.
+AT_ONCE = 5_000
+_CHUNK_END = re.compile(r"(?<=\S) ")
+_BLANKS = re.compile(r"\s ")
 _BLANK = "▁"  # how the piece tokenizer writes a space
 _DOC = "part long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links binary, times binary"
 
@@ -80,6 +84,9 @@ class Chunks:
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = {i: bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace(_BLANK, " ").encode() for i, n in enumerate(names)}
         self.blank = self.b.piece_to_id(_BLANK)
+        self.a_size, self.b_size = (np.array([len(t.get(i, b"")) for i in range(max(t) + 1)]) for t in (self.a_bytes, self.b_bytes))
+        # An id as text, before another one of its side, at its side's end, and at its group's end.
+        self.names = np.array([[f"{i}{mark}" for i in range(max(len(self.a_size), len(self.b_size)))] for mark in ",|;"], object)
         self.forget()
 
     def forget(self) -> None:
@@ -91,65 +98,67 @@ class Chunks:
 
     def learn(self, chunks: set[str]) -> None:
         """Align the chunks that are new; all of ``chunks`` are known afterwards."""
-        size = sum(map(len, chunks))
-        if self.chars + size > self.room:
+        if self.chars + sum(map(len, chunks)) > self.room:
             self.forget()
         new = [c for c in chunks if c not in self.number]
-        if not new:
-            return
+        closed = [c for c in new if c and not c[-1].isspace()]  # the next chunk's blank changes nothing in these
+        new = closed + [c for c in new if not c or c[-1].isspace()]
         self.chars += sum(map(len, new))
         self.number.update(zip(new, range(len(self.text), len(self.text) + len(new))))
-        a = [e.ids for e in self.a.encode_batch(new, add_special_tokens=False)]
-        b = [ids or [self.blank] for ids in self.b.encode([c[1:] for c in new], num_threads=1)]
-        self._add(*self._aligned(new, a, b))
-
-    def _aligned(self, chunks: list[str], a: list[list[int]], b: list[list[int]]):
-        same = []
-        for k, chunk in enumerate(chunks):
-            raw = chunk.encode()
-            if b"".join(map(self.a_bytes.__getitem__, a[k])) == raw == b"".join(map(self.b_bytes.__getitem__, b[k])):
-                same.append(k)
-        kinds = []
-        for tokens, sizes in ((a, self.a_bytes), (b, self.b_bytes)):
-            ids = np.fromiter((i for k in same for i in tokens[k]), np.int64)
-            ends = np.cumsum(np.fromiter((len(sizes[i]) for i in ids.tolist()), np.int64, len(ids)))
-            kinds.append((ids, np.r_[0, ends[:-1]] if len(ends) else ends, ends))
-        (a_ids, a_starts, a_ends), (b_ids, b_starts, b_ends) = kinds
-        group = coalesce(np.r_[a_starts, b_starts], np.r_[a_ends, b_ends])
-        return same, len(chunks), [len(a[k]) for k in same], [len(b[k]) for k in same], a_ids, b_ids, group[: len(a_ids)], group[len(a_ids) :]
-
-    def _add(self, same, new, n_a, n_b, a_ids, b_ids, a_group, b_group) -> None:
-        groups = int(a_group[-1]) + 1 if len(a_group) else 0
+        lines = [closed[at : at + AT_ONCE] for at in range(0, len(closed), AT_ONCE)] + [[c] for c in new[len(closed) :]]
+        found = [part for line in lines for part in self._aligned(line)]
+        if found:
+            counts, size, links, times, text = zip(*found)
+            self.size = np.concatenate([self.size, *size])
+            self.first = np.cumsum(self.size) - self.size
+            self.counts, self.links, self.times = (np.concatenate([a, *b]) for a, b in ((self.counts, counts), (self.links, links), (self.times, times)))
+            self.text += chain.from_iterable(text)
+
+    def _aligned(self, chunks: list[str]) -> list[tuple]:
+        """Counts, number of links, links, their times and written groups of chunks laid on one line.
+
+        A chunk that a tokenizer doesn't restore has no tokens; it is found by halving the line.
+        """
+        line = " " + " ".join(chunks)
+        a_ids = np.array(self.a.encode_batch_fast([line], add_special_tokens=False)[0].ids, np.int64)
+        b_ids = np.array(self.b.encode(line[1:]) or [self.blank], np.int64)
+        if any(b"".join(map(value.__getitem__, ids.tolist())) != line.encode() for ids, value in ((a_ids, self.a_bytes), (b_ids, self.b_bytes))):
+            half = len(chunks) // 2
+            if half:
+                return self._aligned(chunks[:half]) + self._aligned(chunks[half:])
+            none = np.zeros(1, np.int64)
+            return [(np.zeros((1, 4), np.int64), none, none[:0], none[:0], [None])]
+        a_ends, b_ends = np.cumsum(self.a_size[a_ids]), np.cumsum(self.b_size[b_ids])
+        chunk_ends = np.cumsum(np.fromiter((len(c.encode()) + 1 for c in chunks), np.int64, len(chunks)))
+        n_a, n_b = (np.diff(np.searchsorted(ends, chunk_ends, "right"), prepend=0) for ends in (a_ends, b_ends))
+        group = coalesce(np.r_[a_ends - self.a_size[a_ids], b_ends - self.b_size[b_ids]], np.r_[a_ends, b_ends])
+        a_group, b_group = group[: len(a_ids)], group[len(a_ids) :]
+        groups = int(group.max()) + 1
         chunk_of = np.zeros(groups, np.int64)  # a chunk's end is the end of a group
-        chunk_of[a_group] = np.repeat(same, n_a)
+        chunk_of[a_group] = np.repeat(np.arange(len(chunks)), n_a)
+        in_a, in_b = np.bincount(a_group, minlength=groups), np.bincount(b_group, minlength=groups)
+        counts = np.stack([n_a, n_b, np.bincount(chunk_of, minlength=len(chunks)), np.bincount(chunk_of, in_a * in_b, len(chunks)).astype(np.int64)], axis=1)
+        # Groups as text: a group's tokens of one kind, then those of the other.
+        order = np.argsort(np.r_[2 * a_group, 2 * b_group + 1], kind="stable")
+        mark = np.zeros(len(order), np.int64)
+        mark[np.cumsum(in_a + in_b) - in_b - 1], mark[np.cumsum(in_a + in_b) - 1] = 1, 2
+        written, ends = self.names[mark, np.r_[a_ids, b_ids][order]].tolist(), np.cumsum(n_a + n_b).tolist()
+        text = ["".join(written[x:y]) for x, y in zip([0, *ends], ends)]
         # Distinct ids of each group and how often they occur in it, then all pairs of these.
         (a_key, a_times), (b_key, b_times) = (np.unique(g << 32 | i, return_counts=True) for g, i in ((a_group, a_ids), (b_group, b_ids)))
         a_each, b_each = np.bincount(a_key >> 32, minlength=groups), np.bincount(b_key >> 32, minlength=groups)
         of_a = np.repeat(np.arange(len(a_key)), b_each[a_key >> 32])
         of_b = ranges((np.cumsum(b_each) - b_each)[a_key >> 32], b_each[a_key >> 32])
         low = (1 << 32) - 1
-        pair, times = (a_key[of_a] & low) << 32 | b_key[of_b] & low, a_times[of_a] * b_times[of_b]
-        size = np.bincount(chunk_of[a_key[of_a] >> 32], minlength=new)
-        counts = np.zeros((new, 4), np.int64)
-        counts[same, 0], counts[same, 1] = n_a, n_b
-        counts[:, 2] = np.bincount(chunk_of, minlength=new)
-        counts[:, 3] = np.bincount(chunk_of, np.bincount(a_group, minlength=groups) * np.bincount(b_group, minlength=groups), new)
-        text: list[str | None] = [None] * new
-        sides = []
-        for ids, group in ((a_ids, a_group), (b_ids, b_group)):
-            names, ends = list(map(str, ids.tolist())), np.cumsum(np.bincount(group, minlength=groups)).tolist()
-            sides.append([",".join(names[x:y]) for x, y in zip([0, *ends], ends)])
-        written, ends = [f"{x}|{y}" for x, y in zip(*sides)], np.cumsum(counts[:, 2]).tolist()
-        for k in same:
-            text[k] = ";".join(written[ends[k] - counts[k, 2] : ends[k]])
-        self.first = np.r_[self.first, len(self.links) + np.cumsum(size) - size]
-        self.size, self.links, self.times = np.r_[self.size, size], np.r_[self.links, pair], np.r_[self.times, times]
-        self.counts, self.text = np.concatenate([self.counts, counts]), self.text + text
+        size = np.bincount(chunk_of, a_each * b_each, len(chunks)).astype(np.int64)
+        return [(counts, size, (a_key[of_a] & low) << 32 | b_key[of_b] & low, a_times[of_a] * b_times[of_b], text)]
 
 
 def chunks_of(text: str | None) -> list[str]:
-    """A text, with the blank that both tokenizers put before it, cut ahead of each blank after another character."""
-    return _CHUNK_END.split(" " + text) if text else []
+    """A text cut at each blank after another character; both tokenizers put such a blank, left out here, before the text too."""
+    if not text:
+        return []
+    return _CHUNK_END.split(text) if text[0] == " " or _BLANKS.search(text) else text.split(" ")
 
 
 def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,7 +180,7 @@ def _part(known: Chunks, part: int, ids: pd.Series, texts: list[str | None]) ->
         if not written or None in written:  # without tokens
             rows.append((0, 0, 0, 0, ""))
             continue
-        rows.append((*known.counts[numbers].sum(axis=0).tolist(), hashlib.sha256(";".join(written).encode()).hexdigest()))
+        rows.append((*known.counts[numbers].sum(axis=0).tolist(), hashlib.sha256("".join(written)[:-1].encode()).hexdigest()))
         numbers, often = np.unique(numbers, return_counts=True)
         used.append((np.full(len(numbers), k), numbers, often))
     doc, chunk, often = map(np.concatenate, zip(*used)) if used else [np.zeros(0, np.int64)] * 3
