@@ -7,11 +7,12 @@ joined as adaptive execution decides from its measured size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import preset
 from ..functions.keys import key_id
+from . import dimensions
 
 MEASURE = "decimal(10,4)"
 FACT_FEED = (
@@ -177,3 +178,48 @@ def constraint_violations(
     for c in checks[1:]:
         out = out.unionByName(c)
     return out
+
+
+def load_report(
+    staged: DataFrame, valid: DataFrame, spec: DataFrame, industries: DataFrame,
+    brackets: DataFrame | None, years: DataFrame | None, earlier: DataFrame | None,
+) -> DataFrame:
+    """Per load date and dimension: rows inserted and changed, and the table's rows afterwards.
+
+    ``staged`` and ``valid`` hold the cells of the new load dates, ``industries``
+    the history after them, and ``brackets``, ``years`` and ``earlier`` the
+    dimensions and the report that earlier loads left.
+    """
+    dates = staged.select(F.col("ingestion_date").alias("load_date")).distinct()
+    # Versions: the first of an industry inserts it, a later one changes it. One industry has few versions.
+    first = F.row_number().over(Window.partitionBy("sub_vertical").orderBy("effective_from")) == 1
+    versions = industries.select(F.col("effective_from").alias("load_date"), first.alias("is_new"), (~first).alias("is_change"))
+    # Brackets: attributes are compared with those of the load before.
+    merged = dimensions.bracket_loads(dates, spec)
+    by_date = Window.partitionBy("ev_bracket").orderBy("load_date")
+    before = F.lag("attributes").over(by_date)
+    if brackets is not None:
+        old = brackets.select("ev_bracket", F.struct(
+            F.col("min_ev").cast("bigint").alias("min_ev"), F.col("max_ev").cast("bigint").alias("max_ev"), "bracket_order").alias("_stored"))
+        merged, before = merged.join(F.broadcast(old), "ev_bracket", "left"), F.coalesce(before, "_stored")
+    changes = merged.select("load_date", before.isNull().alias("is_new"), (before.isNotNull() & (before != F.col("attributes"))).alias("is_change"))
+    new_years = dimensions.year_loads(valid)
+    if years is not None:
+        new_years = new_years.join(years.select("year"), "year", "left_anti")
+    new_years = new_years.select("load_date", F.lit(True).alias("is_new"), F.lit(False).alias("is_change"))
+    parts = []
+    for table, events, versioned in (("dim_industry", versions, True), ("dim_ev_bracket", changes, False), ("dim_year", new_years, False)):
+        per = events.groupBy("load_date").agg(F.count_if("is_new").alias("inserted_rows"), F.count_if("is_change").alias("changed_rows"))
+        rows = dates.join(per, "load_date", "left").fillna(0, ["inserted_rows", "changed_rows"])
+        added = F.col("inserted_rows") + (F.col("changed_rows") if versioned else F.lit(0))
+        parts.append(rows.select("load_date", F.lit(table).alias("table_name"), "inserted_rows", "changed_rows", added.alias("_added")))
+    new = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    if earlier is not None:
+        last = earlier.groupBy("table_name").agg(F.max_by("total_rows", "load_date").alias("_before"))
+        new = new.join(F.broadcast(last), "table_name", "left")
+    else:
+        new = new.withColumn("_before", F.lit(0))
+    upto = Window.partitionBy("table_name").orderBy("load_date")
+    out = new.select(
+        "load_date", "table_name", "inserted_rows", "changed_rows", (F.coalesce("_before", F.lit(0)) + F.sum("_added").over(upto)).cast("bigint").alias("total_rows"))
+    return out if earlier is None else earlier.unionByName(out)

@@ -194,3 +194,42 @@ def best_supported(v4: DataFrame, limit: int | None = None) -> DataFrame:
 
 def thinnest_samples(v4: DataFrame, limit: int | None = None) -> DataFrame:
     return ranked(v4, [F.asc("deal_count"), *_reliability_ties()], limit)
+
+
+def all_answers(star: Star, since_year: int = 2018) -> DataFrame:
+    """The rows of all ten questions with their positions, in one result.
+
+    The questions differ in what they sort by, but all of that fits one order:
+    a number (NULLs first or last), then labels and years, then the value. So
+    one distributed sort numbers every answer.
+    """
+    v1, v2, v3, v4 = industry_summary(star), size_summary(star), trend_summary(star), reliability_summary(star)
+    sizes = v2.groupBy("ev_bracket", "bracket_order").agg(F.avg("avg_median_ev_ebitda").alias("overall_avg"))
+    mean, change, deals = F.col("avg_median_ev_ebitda"), F.col("yoy_change_pct"), F.col("deal_count")
+    nothing = F.lit(None).cast("double")
+    questions = [  # name, rows, value, what they are sorted by first, whether its NULLs come last
+        ("highest_multiples", v1, mean, -mean, False),
+        ("lowest_multiples", v1, mean, mean, False),
+        ("widest_spread", v1, F.col("valuation_spread"), -F.col("valuation_spread"), False),
+        ("multiple_by_size", sizes, F.col("overall_avg"), F.col("bracket_order"), False),
+        ("strongest_size_premium", v2, F.col("valuation_premium_pct"), -F.col("valuation_premium_pct"), True),
+        ("trend_since", v3.where(F.col("year") >= since_year), change, nothing, False),
+        ("largest_increase", v3, change, -change, True),
+        ("largest_decline", v3, change, change, False),
+        ("best_supported", v4, deals, -deals, False),
+        ("thinnest_samples", v4, deals, deals, False),
+    ]
+    types = {"sub_vertical": "string", "bracket_order": "int", "ev_bracket": "string", "year": "int", "prior_year_median": "double",
+             "metric_name": "string", "source_gold_table": "string"}
+    parts = None
+    for number, (name, rows, value, first, nulls_last) in enumerate(questions):
+        labels = [(F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()]
+        part = rows.select(
+            F.lit(number).alias("_q"), F.lit(name).alias("question"), (first.isNull() & F.lit(nulls_last)).alias("_last"),
+            first.cast("double").alias("_first"), *labels, value.cast("double").alias("value"))
+        parts = part if parts is None else parts.unionByName(part)
+    numbered = number_rows(parts, "_n", order=["_q", "_last", "_first", *types, "value"])
+    starts = numbered.groupBy("question").agg(F.min("_n").alias("_start"))
+    return numbered.join(F.broadcast(starts), "question").select(
+        "question", (F.col("_n") - F.col("_start") + 1).cast("int").alias("position"), "sub_vertical", "ev_bracket", "year",
+        F.coalesce("metric_name", F.lit(preset.METRICS[0][0])).alias("metric_name"), "value")

@@ -25,9 +25,13 @@ from ..operators import audit, dimensions, flatten, gold, merge, quality, star,
 from ..sources import documents, manifest, registry
 from ..sources.store import Warehouse
 from ..sources.tables import Tables
+from .pipeline import Pipeline
 
 #: Flagged cells of every merged date, one partition a date.
 CELLS = "history/cells"
+#: The group of star tables, and the answers to the business questions.
+STAR = "star"
+ANSWERS = "report/answers"
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -109,7 +113,8 @@ class Job:
         t = self.tables
         landed = self.landed_on(run_date)
         sources = registry.active_sources(t.source_registry)
-        self.wh.put_partitions(manifest.file_manifest(sources, landed), "ingestion/manifest")
+        day = self.spark.createDataFrame([(run_date,)], "ingestion_date date")
+        self.wh.put_partitions(manifest.file_manifest(sources, landed, day), "ingestion/manifest")
         self.wh.put_partitions(documents.parse_profile(landed), "ingestion/profile")
         self.wh.put_partitions(documents.document_metadata(landed), "ingestion/metadata")
         summary = manifest.ingestion_summary(landed)
@@ -179,8 +184,9 @@ class Job:
 
     def _derive_canonical(self, through) -> None:
         """Publish the canonical table and the merge counts that the stored cells of all dates give."""
-        valid = quality.valid_rows(self.wh.read(CELLS))
-        dates = self.wh.read("history/quality").select("ingestion_date")
+        upto = F.col("ingestion_date") <= F.lit(through).cast("date")  # a stopped replay may have stored later dates
+        valid = quality.valid_rows(self.wh.read(CELLS).where(upto))
+        dates = self.wh.read("history/quality").where(upto).select("ingestion_date")
         self.wh.put_partitions(merge.merge_metrics(valid, dates), "history/merge_metrics")
         self.wh.publish(merge.canonical_from_valid(valid), "canonical", through=through)
 
@@ -198,6 +204,60 @@ class Job:
     def gold_table(self, name: str) -> DataFrame:
         return self.wh.current(f"gold/{name}")
 
+    def register(self) -> None:
+        """Make every table of the workspace readable by its catalog name, all as of now."""
+        at = self.wh.locations()
+        versioned = {name: at[table] for table, name in (preset.TABLE_NAMES | {ANSWERS: "report_answers"}).items() if table in at}
+        kept = {name: self.wh.path(table) for table, name in preset.HISTORY_NAMES.items()}
+        group = {name: f"{at[STAR]}/{name}" for name in preset.STAR_TABLES if STAR in at}
+        self.wh.register(versioned | kept | group)
+
+    # Star ----------------------------------------------------------------------------
+
+    def load_star(self, through=None, load_date=None) -> views.Star:
+        """Merge all load dates up to ``through`` into the stored star and rebuild its facts.
+
+        Dates that earlier loads merged are not merged again, and keys once given
+        stay. All tables are written first and checked as written; one commit then
+        shows them together, or, after a key or reference error, none of them.
+        """
+        stored = self.wh.members(STAR, preset.STAR_TABLES).get
+        done, landed = self.wh.through(STAR), self.tables.landed_files
+        through = through or self.last_landed_date()
+        p = Pipeline(self.spark, self.tables.root, landed=landed.where(F.col("ingestion_date") <= F.lit(through).cast("date")))
+        new = F.lit(True) if done is None else F.col("ingestion_date") > F.lit(done).cast("date")
+        staged, valid, spec = p.staged.where(new), p.valid.where(new), p.tables.bracket_spec
+        version = self.wh.next_version()
+        put = lambda df, name: self.wh.stage(df, STAR, version, name)
+        industries = put(dimensions.industry_history(staged, p.tables.industry_rules, stored("dim_industry")), "dim_industry")
+        brackets = put(dimensions.bracket_dim_type1(staged, spec, stored("dim_ev_bracket")), "dim_ev_bracket")
+        years = put(dimensions.year_dimension(valid, stored("dim_year")), "dim_year")
+        metrics = put(p.metrics, "dim_metric")
+        loads = star.load_report(staged, valid, spec, industries, stored("dim_ev_bracket"), stored("dim_year"), stored("star_loads"))
+        put(loads, "star_loads")
+        fact = put(star.load_fact(p.feed, industries, metrics, brackets, years, load_date or through), "fact_valuation")
+        problems = star.constraint_violations(industries, brackets, years, metrics, fact)
+        if problems.where(F.col("rule").isin("primary_key", "unique", "one_current", "foreign_key")).limit(1).count():
+            raise ValueError("star schema has key or reference violations; nothing was published")
+        self.wh.commit(STAR, version, through=max(filter(None, [done, through])))
+        return self.star()
+
+    def star(self) -> views.Star:
+        """The committed star; its four reporting views are readable by name."""
+        t = self.wh.members(STAR, preset.STAR_TABLES)
+        out = views.Star(t["fact_valuation"], t["dim_industry"], t["dim_ev_bracket"], t["dim_year"], t["dim_metric"])
+        views.industry_summary(out).createOrReplaceTempView("vw_industry_valuation")
+        views.size_summary(out).createOrReplaceTempView("vw_company_size_valuation")
+        views.trend_summary(out).createOrReplaceTempView("vw_valuation_trend")
+        views.reliability_summary(out).createOrReplaceTempView("vw_data_reliability")
+        return out
+
+    def refresh_report(self) -> DataFrame:
+        """Load the star, answer all business questions from its stored tables, and replace the answers as a whole."""
+        self.wh.publish(views.all_answers(self.load_star()), ANSWERS)
+        self.register()
+        return self.wh.current(ANSWERS)
+
     # Replay --------------------------------------------------------------------------
 
     def merged_through(self):
@@ -323,6 +383,7 @@ def run_daily(job: Job, run_date, run_id: str | None = None) -> DataFrame:
         job.event(run_id, name, "pipeline", "END", run_date, "FAILED", f"{type(e).__name__}: {e}")
         raise
     job.event(run_id, name, "pipeline", "END", run_date, "SUCCEEDED")
+    job.register()
     return job.wh.current("canonical")
 
 
@@ -358,28 +419,26 @@ def layer_row_counts(spark: SparkSession, root: str, run_date=None) -> DataFrame
 
 def star_schema_refresh(spark: SparkSession, root: str, load_date=None) -> DataFrame:
     """Load dimensions and facts, publish them only without key or reference errors, register views."""
-    from .pipeline import Pipeline
-
-    job = Job(spark, root, name="star")
-    p = Pipeline(spark, root)
-    load_date = _default_date(job, load_date)
-    fact = session.materialize(p.fact(load_date), "fact")
-    industries = session.materialize(p.industries, "dim_industry")
-    problems = star.constraint_violations(industries, p.brackets, p.years, p.metrics, fact)
-    blocking = problems.where(F.col("rule").isin("primary_key", "unique", "one_current", "foreign_key"))
-    if blocking.limit(1).count():
-        raise ValueError("star schema has key or reference violations; nothing was published")
-    for name, df in (("dim_industry", industries), ("dim_ev_bracket", p.brackets), ("dim_year", p.years),
-                     ("dim_metric", p.metrics), ("fact_valuation", fact)):
-        job.wh.publish(df, f"star/{name}")
-    published = views.Star(job.wh.current("star/fact_valuation"), job.wh.current("star/dim_industry"),
-                           job.wh.current("star/dim_ev_bracket"), job.wh.current("star/dim_year"),
-                           job.wh.current("star/dim_metric"))
-    views.industry_summary(published).createOrReplaceTempView("vw_industry_valuation")
-    views.size_summary(published).createOrReplaceTempView("vw_company_size_valuation")
-    views.trend_summary(published).createOrReplaceTempView("vw_valuation_trend")
-    views.reliability_summary(published).createOrReplaceTempView("vw_data_reliability")
-    return published.fact
+    return Job(spark, root, name="star").load_star(load_date=load_date).fact
+
+
+def star_history_load(spark: SparkSession, root: str) -> DataFrame:
+    """What the load of every date inserted into the star's dimensions or changed there."""
+    job = Job(spark, root, name="star-history")
+    job.load_star()
+    return job.wh.members(STAR, ["star_loads"])["star_loads"]
+
+
+def valuation_report_run(spark: SparkSession, root: str) -> DataFrame:
+    """The answers to all business questions, from one stored star."""
+    return Job(spark, root, name="report").refresh_report()
+
+
+def table_counts(spark: SparkSession, root: str, pattern: str = "gold_*") -> DataFrame:
+    """Rows of every table whose name matches ``pattern`` after the daily run of every landed date."""
+    job, run_date = _prepared(spark, root, "tables", None)
+    run_daily(job, run_date)
+    return job.wh.table_counts(pattern)
 
 
 def _run_id(run_date) -> str:

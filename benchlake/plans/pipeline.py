@@ -2,9 +2,7 @@
 
 The two stages that most later stages read, the staged cells and the canonical
 cells, are written once as Parquet tables in the session's shared folder, so the
-documents are parsed a single time. The dimensions and the fact table are small
-next to them and their keys depend only on the data, so they are recomputed
-where they are read rather than stored.
+documents are parsed a single time. So is the fact table for the reporting views.
 """
 
 from __future__ import annotations
@@ -89,7 +87,7 @@ class Pipeline:
 
     @cached_property
     def years(self) -> DataFrame:
-        return dimensions.year_dimension(self.trend, self.ranking)
+        return dimensions.year_dimension(self.valid)
 
     @cached_property
     def industries(self) -> DataFrame:
@@ -113,4 +111,5 @@ class Pipeline:
 
     @cached_property
     def star(self) -> views.Star:
-        return views.Star(self.fact(), self.industries, self.brackets, self.years, self.metrics)
+        """The star with its fact table stored, so that views read it instead of building it again."""
+        return views.Star(self._keep(self.fact(), "fact"), self.industries, self.brackets, self.years, self.metrics)

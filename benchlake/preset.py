@@ -35,6 +35,35 @@ GOLD_TREND = "gold_valuation_trend"
 GOLD_RANKING = "gold_industry_ranking"
 GOLD_PREMIUM = "gold_ev_bracket_analysis"
 
+# Catalog names of the tables that the daily run keeps; the benchmark tables have theirs above.
+TABLE_NAMES = {
+    "silver/staging": "silver_valuation_multiple_staging",
+    "silver/validated": "silver_valuation_multiple_validated",
+    "canonical": "silver_valuation_multiple",
+    "silver/ev_bracket": "silver_ev_bracket",
+    "silver/industry": "silver_industry",
+    "gold/gold_industry_valuation": GOLD_VALUATION,
+    "gold/gold_valuation_trend": GOLD_TREND,
+    "gold/gold_industry_ranking": GOLD_RANKING,
+    "gold/gold_ev_bracket_analysis": GOLD_PREMIUM,
+}
+# Tables with one partition a date (documents: a date and source), or rows that are only added.
+HISTORY_NAMES = {
+    "history/quality": "gold_data_quality",
+    "history/cells": "merged_cells",
+    "history/merge_metrics": "merge_metrics",
+    "history/merged_files": "merged_files",
+    "history/ingestion": "ingestion_history",
+    "history/run_events": "run_events",
+    "ingestion/manifest": "ingestion_manifest",
+    "ingestion/profile": "ingestion_profile",
+    "ingestion/metadata": "ingestion_metadata",
+    "silver/domain_check": "bracket_domain_check",
+    "bronze": "bronze_documents",
+}
+# The tables of the star, which are committed together.
+STAR_TABLES = ("dim_industry", "dim_ev_bracket", "dim_year", "dim_metric", "fact_valuation", "star_loads")
+
 # Group given to an industry that matches no keyword, and the status of a staged industry.
 DEFAULT_GROUP = "Other"
 INDUSTRY_STATUS = "Active"

@@ -9,10 +9,13 @@ from .. import preset
 from .documents import parse_documents, parse_ok
 
 
-def file_manifest(sources: DataFrame, landed: DataFrame) -> DataFrame:
-    """Per ingestion date and active JSON source: non-empty files, their bytes, and presence."""
+def file_manifest(sources: DataFrame, landed: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+    """Per ingestion date and active JSON source: non-empty files, their bytes, and presence.
+
+    The dates are those of ``landed`` unless given, so that a day without any file is reported too.
+    """
     names = sources.where(F.col("file_type") == "JSON").select(F.collect_set("source_name")).scalar()
-    grid = landed.select("ingestion_date").distinct().select("ingestion_date", F.explode(names).alias("source_name"))
+    grid = (landed if dates is None else dates).select("ingestion_date").distinct().select("ingestion_date", F.explode(names).alias("source_name"))
     per = (
         landed.where(F.col("length") > 0)
         .groupBy("ingestion_date", "source_name")
