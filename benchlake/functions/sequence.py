@@ -46,6 +46,19 @@ def number_rows(
     return numbered.drop("_seq_tag", "_seq_part", "_seq_off")
 
 
+def number_within(df: DataFrame, name: str, group: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Add column ``name`` numbering each group's rows 1, 2, ... in ``order``.
+
+    One distributed sort numbers all rows; each group's first number is taken
+    off again, so no task has to hold a whole group.
+    """
+    numbered = number_rows(df, "_seq_n", order=[*group, *order])
+    starts = numbered.groupBy(*[F.col(g).alias(f"_seq_{g}") for g in group]).agg(F.min("_seq_n").alias("_seq_start"))
+    same = [F.col(g).eqNullSafe(F.col(f"_seq_{g}")) for g in group]
+    out = numbered.join(starts, same).withColumn(name, (F.col("_seq_n") - F.col("_seq_start") + 1).cast("int"))
+    return out.select(*df.columns, name)
+
+
 def number_by_key(
     df: DataFrame,
     name: str,

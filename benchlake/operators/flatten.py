@@ -8,6 +8,8 @@ executors and grows with the number of documents, not with a driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,10 +56,13 @@ def _statistics(stats: Column) -> list[Column]:
     ]
 
 
-def _parsed(docs: DataFrame, source: str) -> DataFrame:
+BASE = ("path", "ingestion_date")
+
+
+def _parsed(docs: DataFrame, source: str | None, keep: Sequence[str] = BASE) -> DataFrame:
     if "data" not in docs.columns:
         docs = parse_documents(docs)
-    return docs.where(F.col("source_name") == source).select("path", "ingestion_date", "data")
+    return (docs if source is None else docs.where(F.col("source_name") == source)).select(*keep, "data")
 
 
 def _members(df: DataFrame, keep: list[str], obj: Column, key: str, value: str) -> DataFrame:
@@ -107,11 +112,16 @@ def year_value(key: Column) -> Column:
 def flatten_years(
     docs: DataFrame,
     metrics: tuple[str, ...] = preset.KNOWN_METRICS,
-    source: str = preset.SOURCE_YEARS,
+    source: str | None = preset.SOURCE_YEARS,
+    keep: Sequence[str] = BASE,
 ) -> DataFrame:
-    """One cell per document, industry, year and known metric present as an object."""
-    base = ["path", "ingestion_date"]
-    industries = _members(_parsed(docs, source), base, F.col("data"), "sub_vertical", "industry")
+    """One cell per document, industry, year and known metric present as an object.
+
+    With ``source`` None all documents count. ``keep`` names the columns of the
+    landed rows that the cells carry.
+    """
+    base = list(keep)
+    industries = _members(_parsed(docs, source, keep), base, F.col("data"), "sub_vertical", "industry")
     fields = ", ".join(f"`{m}`: variant" for m in metrics)
     per_year = F.transform_values(
         jv.as_object(F.col("industry")), lambda _, v: jv.as_struct(v, f"struct<{fields}>")
@@ -127,8 +137,7 @@ def flatten_years(
         F.col("stats").isNotNull()
     )
     return cells.select(
-        "path",
-        "ingestion_date",
+        *base,
         "sub_vertical",
         F.lit(None).cast("string").alias("ev_bracket"),
         "metric_type",
@@ -137,6 +146,18 @@ def flatten_years(
     )
 
 
+def yearly_deals(docs: DataFrame) -> DataFrame:
+    """One row per document, industry and year object of four digits, with its deal count and median deal value."""
+    base = ["path", "ingestion_date", "modification_time"]
+    industries = _members(_parsed(docs, preset.SOURCE_YEARS, base), base, F.col("data"), "sub_vertical", "industry")
+    fields = F.transform_values(
+        jv.as_object(F.col("industry")), lambda _, v: jv.as_struct(v, "struct<n_deals: variant, median_deal_value_m: variant>"))
+    years = _members(exclude_catch_all(industries), [*base, "sub_vertical"], fields, "year_key", "deals")
+    return years.where(F.col("deals").isNotNull() & F.col("year_key").rlike(r"^[0-9]{4}\z")).select(
+        *base, "sub_vertical", F.col("year_key").cast("int").alias("year"),
+        jv.integer(F.col("deals.n_deals")).alias("n_deals"), jv.number(F.col("deals.median_deal_value_m")).alias("median_deal_value_m"))
+
+
 def is_catch_all(col: Column) -> Column:
     """True for the catch-all industries: exactly 'other' or starting with 'other-'."""
     return (col == preset.CATCH_ALL_EXACT) | col.startswith(preset.CATCH_ALL_PREFIX)

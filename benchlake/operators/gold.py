@@ -143,3 +143,36 @@ def bracket_premium(valuation: DataFrame) -> DataFrame:
         "deal_count",
         premium.cast("double").alias("valuation_premium"),
     )
+
+
+def deal_activity(deals: DataFrame) -> DataFrame:
+    """Per industry and year, the deals that the newest document with that year reports, and the change on the year before.
+
+    An industry's window holds one row a year.
+    """
+    newest = F.struct("ingestion_date", "modification_time", "path")
+    latest = deals.groupBy("sub_vertical", "year").agg(
+        F.max_by(F.struct("n_deals", "median_deal_value_m", "ingestion_date"), newest).alias("d")).select("sub_vertical", "year", "d.*")
+    w = Window.partitionBy("sub_vertical").orderBy("year")
+    out = latest.withColumn("prior_n_deals", F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("n_deals").over(w)))
+    change = F.when(F.col("prior_n_deals") != 0, (F.col("n_deals") - F.col("prior_n_deals")) / F.col("prior_n_deals") * 100)
+    return out.withColumn("change_pct", change)
+
+
+def group_valuation_history(valid: DataFrame, industries: DataFrame) -> DataFrame:
+    """Per month, industry group and metric: industries, cells, mean median and deals of the bracket benchmarks.
+
+    Of each business key, a month's latest cell counts, in the group that its
+    industry belonged to on that cell's date. ``industries`` is the type-2
+    history; an industry has few versions, of which one holds on any date.
+    """
+    month = F.trunc("ingestion_date", "month").alias("month")
+    cells = valid.where(F.col("ev_bracket").isNotNull()).groupBy(month, *preset.BUSINESS_KEY).agg(
+        F.max_by(F.struct("median_multiple", "deal_count", "ingestion_date"), "ingestion_date").alias("c"))
+    day = F.col("c.ingestion_date")
+    versions = industries.select(F.col("sub_vertical").alias("_sv"), "industry_group", "effective_from", "effective_to")
+    grouped = cells.join(versions, (F.col("sub_vertical") == F.col("_sv")) & (F.col("effective_from") <= day)
+                         & (F.col("effective_to").isNull() | (day < F.col("effective_to"))))
+    return grouped.groupBy("month", "industry_group", "metric_type").agg(
+        F.count_distinct("sub_vertical").alias("industries"), F.count(F.lit(1)).alias("cells"),
+        F.avg("c.median_multiple").alias("avg_median"), F.sum("c.deal_count").alias("total_deal_count"))

@@ -148,6 +148,48 @@ def snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def with_canonical(rows: DataFrame, valid: DataFrame, same_day: bool) -> DataFrame:
+    """Add ``canonical``, the valid cell of each row's business key that the canonical table holds on the row's own date.
+
+    An as-of join: rows and valid cells of a key are put in date order together,
+    and each row takes the last valid cell before it, that of its own date only
+    with ``same_day``. NULL where there is none. A key is valid at most once a
+    date, so its window stays as short as the calendar and its own rows.
+    """
+    fields = ("p25", "median_multiple", "p75", "deal_count", "ingestion_date")
+    row, cell = F.struct(*rows.columns), F.struct(*fields)
+    asked = rows.select(*KEY, "ingestion_date", F.lit(1).alias("_order"), row.alias("_row"))
+    known = valid.select(*KEY, "ingestion_date", F.lit(0 if same_day else 2).alias("_order"), cell.alias("_cell"))
+    by_date = Window.partitionBy(*KEY).orderBy("ingestion_date", "_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = asked.unionByName(known, allowMissingColumns=True).withColumn("canonical", F.last("_cell", ignorenulls=True).over(by_date))
+    return both.where(F.col("_row").isNotNull()).select("_row.*", "canonical")
+
+
+def reconcile(cells: DataFrame, valid: DataFrame) -> DataFrame:
+    """Compare cells of further sources with what the canonical table held on their dates: absent, same or different."""
+    was = lambda c: F.col(f"canonical.{c}")
+    same = all_of([F.col(c).eqNullSafe(was(c)) for c in ("p25", "median_multiple", "p75", "deal_count")])
+    median = was("median_multiple")
+    return with_canonical(cells, valid, same_day=True).select(
+        "source_name", "path", "ingestion_date", "sub_vertical", "metric_type", "source_year", "median_multiple",
+        F.when(F.col("canonical").isNull(), "absent").when(same, "same").otherwise("different").alias("status"),
+        median.alias("canonical_median"), was("ingestion_date").alias("canonical_date"),
+        F.when(median != 0, (F.col("median_multiple") - median) / median * 100).alias("difference_pct"))
+
+
+def rejected_duplicates(staged: DataFrame, valid: DataFrame) -> DataFrame:
+    """Per date and key that was staged more than once: whether the copies agree, and since when an older value is kept."""
+    copies = staged.groupBy("ingestion_date", *KEY).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct(F.struct("p25", "median_multiple", "p75", "deal_count")).alias("distinct_values"),
+        F.min("median_multiple").alias("lowest_median"),
+        F.max("median_multiple").alias("highest_median"),
+    ).where("copies > 1")
+    return with_canonical(copies, valid, same_day=False).select(
+        "ingestion_date", *KEY, "copies", "distinct_values", (F.col("distinct_values") > 1).alias("conflict"),
+        "lowest_median", "highest_median", F.col("canonical.ingestion_date").alias("kept_date"))
+
+
 class DuplicateKeyError(ValueError):
     """A merge source holds a business key more than once."""
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import preset
-from ..functions.sequence import number_rows
+from ..functions.sequence import number_rows, number_within
 from .star import current_industries
 
 
@@ -222,14 +222,13 @@ def all_answers(star: Star, since_year: int = 2018) -> DataFrame:
     types = {"sub_vertical": "string", "bracket_order": "int", "ev_bracket": "string", "year": "int", "prior_year_median": "double",
              "metric_name": "string", "source_gold_table": "string"}
     parts = None
-    for number, (name, rows, value, first, nulls_last) in enumerate(questions):
+    for name, rows, value, first, nulls_last in questions:
         labels = [(F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()]
         part = rows.select(
-            F.lit(number).alias("_q"), F.lit(name).alias("question"), (first.isNull() & F.lit(nulls_last)).alias("_last"),
+            F.lit(name).alias("question"), (first.isNull() & F.lit(nulls_last)).alias("_last"),
             first.cast("double").alias("_first"), *labels, value.cast("double").alias("value"))
         parts = part if parts is None else parts.unionByName(part)
-    numbered = number_rows(parts, "_n", order=["_q", "_last", "_first", *types, "value"])
-    starts = numbered.groupBy("question").agg(F.min("_n").alias("_start"))
-    return numbered.join(F.broadcast(starts), "question").select(
-        "question", (F.col("_n") - F.col("_start") + 1).cast("int").alias("position"), "sub_vertical", "ev_bracket", "year",
+    numbered = number_within(parts, "position", ["question"], ["_last", "_first", *types, "value"])
+    return numbered.select(
+        "question", "position", "sub_vertical", "ev_bracket", "year",
         F.coalesce("metric_name", F.lit(preset.METRICS[0][0])).alias("metric_name"), "value")

@@ -52,9 +52,10 @@ class QualityGateError(RuntimeError):
 class Job:
     """One workspace with the input tables of a dataset folder."""
 
-    def __init__(self, spark: SparkSession, root: str, workspace: str | None = None, name: str = "job"):
+    def __init__(self, spark: SparkSession, root: str, workspace: str | None = None, name: str = "job", landed: DataFrame | None = None):
         self.spark = session.configure(spark)
         self.tables = Tables(spark, root)
+        self.landed = self.tables.landed_files if landed is None else landed
         self.wh = Warehouse(spark, workspace or session.new_workspace(spark, name))
 
     # Run history ---------------------------------------------------------------------
@@ -83,14 +84,14 @@ class Job:
 
     def landed_on(self, run_date) -> DataFrame:
         """The landed files of one ingestion date, whichever run copied them."""
-        return self.tables.landed_files.where(F.col("ingestion_date") == F.lit(run_date).cast("date"))
+        return self.landed.where(F.col("ingestion_date") == F.lit(run_date).cast("date"))
 
     def last_landed_date(self):
-        return self.tables.landed_files.agg(F.max("ingestion_date")).first()[0]
+        return self.landed.agg(F.max("ingestion_date")).first()[0]
 
     def landed_dates(self) -> list:
         """The distinct ingestion dates, ascending (one row per calendar day)."""
-        rows = self.tables.landed_files.select("ingestion_date").distinct().orderBy("ingestion_date").collect()
+        rows = self.landed.select("ingestion_date").distinct().orderBy("ingestion_date").collect()
         return [r[0] for r in rows]
 
     # Steps ---------------------------------------------------------------------------
@@ -100,13 +101,13 @@ class Job:
         t = self.tables
         sources = registry.active_sources(t.source_registry)
         dates = self.spark.createDataFrame([(run_date,)], "run_date date")
-        plan = registry.ingest_plan(sources, t.landed_files, dates)
+        plan = registry.ingest_plan(sources, self.landed, dates)
         copied = plan.where(F.col("action") == "COPY").select("source_name")
-        docs = t.landed_files.where(F.col("ingestion_date") == F.lit(run_date).cast("date")).join(
+        docs = self.landed.where(F.col("ingestion_date") == F.lit(run_date).cast("date")).join(
             copied, "source_name", "left_semi"
         )
         self.wh.put_partitions(docs, "bronze", ("ingestion_date", "source_name"))
-        return registry.snapshot_ingest(plan, t.landed_files)
+        return registry.snapshot_ingest(plan, self.landed)
 
     def validate_input(self, run_date) -> DataFrame:
         """Manifest, profile and headers of the run date; the verdict joins the ingestion history."""
@@ -222,7 +223,7 @@ class Job:
         shows them together, or, after a key or reference error, none of them.
         """
         stored = self.wh.members(STAR, preset.STAR_TABLES).get
-        done, landed = self.wh.through(STAR), self.tables.landed_files
+        done, landed = self.wh.through(STAR), self.landed
         through = through or self.last_landed_date()
         p = Pipeline(self.spark, self.tables.root, landed=landed.where(F.col("ingestion_date") <= F.lit(through).cast("date")))
         new = F.lit(True) if done is None else F.col("ingestion_date") > F.lit(done).cast("date")
@@ -272,7 +273,7 @@ class Job:
 
     def pending_dates(self, until=None) -> list:
         """Landed dates that are not merged yet or got late files since, ascending; one value per calendar day."""
-        sizes = self.landed_sizes(self.tables.landed_files)
+        sizes = self.landed_sizes(self.landed)
         if until is not None:
             sizes = sizes.where(F.col("ingestion_date") <= F.lit(until).cast("date"))
         merged = self.wh.read("history/merged_files")
@@ -291,16 +292,42 @@ class Job:
         pending = self.pending_dates(until)
         if pending:
             sizes = session.materialize(
-                self.landed_sizes(self.tables.landed_files.where(F.col("ingestion_date").isin(pending))), "sizes")
+                self.landed_sizes(self.landed.where(F.col("ingestion_date").isin(pending))), "sizes")
             for _, dates in itertools.groupby(pending, lambda d: d.strftime(period)):
                 self._store_cells(list(dates))
             self._derive_canonical(max(filter(None, [pending[-1], self.merged_through()])))
             self.wh.put_partitions(sizes, "history/merged_files")
         return self.wh.current("canonical")
 
+    def catch_up(self, late) -> DataFrame:
+        """Merge late files into a canonical table that holds the others, and report what each date gained and lost.
+
+        ``late`` is a condition on landed files. A date with a late file is judged
+        anew over all its files; a key that then repeats is lost and falls back to
+        its latest other valid date. The report compares with the cells that the
+        on-time files alone give, so a rerun or a restart writes the same one.
+        """
+        files = self.landed.groupBy("ingestion_date").agg(
+            F.count_if(~late).alias("on_time_files"), F.count_if(late).alias("late_files")).where("late_files > 0")
+        files = session.materialize(files, "late-dates")
+        self.replay()
+        self.build_gold()
+        day = ["ingestion_date"]
+        on_time = self.landed.where(~late).join(files.select(*day), day, "left_semi")
+        before = quality.valid_rows(quality.validate(flatten.staged_cells(on_time)))
+        after = quality.valid_rows(self.wh.read(CELLS)).join(files.select(*day), day, "left_semi")
+        keys = [*day, *preset.BUSINESS_KEY]
+        both = before.select(*keys, F.lit(-1).alias("_n")).unionByName(after.select(*keys, F.lit(1).alias("_n")))
+        changed = both.groupBy(*keys).agg(F.sum("_n").alias("_n")).groupBy(*day).agg(  # a key is valid once a date
+            F.count_if(F.col("_n") == 1).alias("cells_gained"), F.count_if(F.col("_n") == -1).alias("cells_lost"))
+        current = self.wh.current("canonical").groupBy(*day).agg(F.count(F.lit(1)).alias("current_rows"))
+        report = files.join(changed, day, "left").join(current, day, "left").fillna(0)
+        self.wh.put_partitions(report, "history/late_files")
+        return self.wh.read("history/late_files").select(*report.columns)
+
     def _store_cells(self, dates: list) -> None:
         """Store the flagged cells and the quality reports of some dates."""
-        landed = self.tables.landed_files.where(F.col("ingestion_date").isin(dates))
+        landed = self.landed.where(F.col("ingestion_date").isin(dates))
         self.wh.put_partitions(quality.validate(flatten.staged_cells(landed)), CELLS)
         validated = self.wh.read(CELLS).where(F.col("ingestion_date").isin(dates))
         now = F.current_timestamp()
@@ -417,6 +444,15 @@ def layer_row_counts(spark: SparkSession, root: str, run_date=None) -> DataFrame
     return out
 
 
+def late_file_catchup(spark: SparkSession, root: str) -> DataFrame:
+    """Bring files that landed after their day into the canonical table merged from the others."""
+    files = Tables(spark, root).landed_files.where(F.col("source_name").isin(preset.SOURCE_BRACKETS, preset.SOURCE_YEARS))
+    late = manifest.landed_late()
+    job = Job(spark, root, name="catch-up", landed=files.where(~late))
+    job.replay()
+    return Job(spark, root, job.wh.root, landed=files).catch_up(late)
+
+
 def star_schema_refresh(spark: SparkSession, root: str, load_date=None) -> DataFrame:
     """Load dimensions and facts, publish them only without key or reference errors, register views."""
     return Job(spark, root, name="star").load_star(load_date=load_date).fact

@@ -73,6 +73,17 @@ def repeated_landings(spark: SparkSession, root: str) -> DataFrame:
     return manifest.repeated_landings(Tables(spark, root).landed_files)
 
 
+def backfill_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Which landed dates must be run again."""
+    return manifest.backfill_plan(Tables(spark, root).landed_files, run_audit(spark, root))
+
+
+def document_structure(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and JSON types of every source's documents, to see when their structure changes."""
+    session.configure(spark)
+    return documents.document_structure(Tables(spark, root).landed_files)
+
+
 # Flattening and staging --------------------------------------------------------------
 
 
@@ -164,6 +175,22 @@ def snapshot_diff(spark: SparkSession, root: str, from_date=DIFF_FROM, to_date=D
     return merge.snapshot_diff(p.snapshot(from_date), p.snapshot(to_date))
 
 
+def source_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly benchmarks of further active sources against the canonical table on the same date."""
+    p = Pipeline(spark, root)
+    active = registry.active_sources(p.tables.source_registry).where(
+        (F.col("file_type") == "JSON") & ~F.col("source_name").isin(preset.SOURCE_BRACKETS, preset.SOURCE_YEARS))
+    files = p.landed.join(active.select("source_name").distinct(), "source_name", "left_semi")
+    cells = flatten.flatten_years(files, source=None, keep=("source_name", *flatten.BASE))
+    return merge.reconcile(flatten.exclude_catch_all(cells), p.valid)
+
+
+def rejected_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmarks that the uniqueness rule rejects, and the older value that stays in use."""
+    p = Pipeline(spark, root)
+    return merge.rejected_duplicates(p.staged, p.valid)
+
+
 # Benchmarks ----------------------------------------------------------------------------
 
 
@@ -195,6 +222,18 @@ def bracket_premium(spark: SparkSession, root: str) -> DataFrame:
     return Pipeline(spark, root).premium
 
 
+def deal_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Deals per industry and year with their median value and the change on the year before."""
+    session.configure(spark)
+    return gold.deal_activity(flatten.yearly_deals(Tables(spark, root).landed_files))
+
+
+def group_valuation_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each industry group's multiples per month, industries counted in their group of the time."""
+    p = Pipeline(spark, root)
+    return gold.group_valuation_history(p.valid, p.industries)
+
+
 # Star schema ---------------------------------------------------------------------------
 
 
@@ -311,3 +350,8 @@ def run_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def run_health(spark: SparkSession, root: str) -> DataFrame:
     return audit.pipeline_health(run_audit(spark, root))
+
+
+def step_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Durations, failures and share of time of every step of the load runs."""
+    return audit.step_performance(Tables(spark, root).run_events)

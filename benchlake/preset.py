@@ -53,6 +53,7 @@ HISTORY_NAMES = {
     "history/cells": "merged_cells",
     "history/merge_metrics": "merge_metrics",
     "history/merged_files": "merged_files",
+    "history/late_files": "late_files",
     "history/ingestion": "ingestion_history",
     "history/run_events": "run_events",
     "ingestion/manifest": "ingestion_manifest",

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import json_values as jv
+from ..session import materialize
+
 
 def parse_documents(landed: DataFrame) -> DataFrame:
     """Add ``top`` (the members of the document) and ``data`` (the members of its data member).
@@ -68,3 +70,35 @@ def document_metadata(landed: DataFrame) -> DataFrame:
         F.when(keys.isNotNull(), F.size(keys)).cast("int").alias("data_key_count"),
         keys.alias("data_keys"),
     )
+
+
+def document_structure(landed: DataFrame) -> DataFrame:
+    """Per source, field path and JSON type: files that have it, occurrences, first and last date.
+
+    Objects are opened level by level until none is left, so any depth counts. Of
+    each level only the members' places and the objects among them are stored.
+    The two levels below ``data`` are named by data and count as ``*``.
+    """
+    value = F.col("value")
+    is_object, is_array = jv.as_object(value).isNotNull(), F.try_variant_get(value, "$", "array<variant>").isNotNull()
+    scalar = F.when(jv.kind(value) == "STRING", "string").when(jv.kind(value) == "BOOLEAN", "boolean").otherwise("number")
+    json_type = F.when(F.is_variant_null(value), "null").when(is_object, "object").when(is_array, "array").otherwise(scalar)
+    base = ["source_name", "path", "ingestion_date"]
+    level = parse_documents(landed).where(parse_ok()).select(*base, F.lit(None).cast("string").alias("field_path"), F.lit(False).alias("in_data"), F.col("top").alias("members"))
+    depth, out = 0, None
+    while True:
+        name = F.when(F.col("in_data") & F.lit(depth in (1, 2)), "*").otherwise(F.col("key"))
+        in_data = F.col("key") == "data" if depth == 0 else F.col("in_data")
+        each = level.select(*base, "field_path", "in_data", F.explode_outer("members").alias("key", "value")).where("key is not null")
+        named = each.select(*base, F.concat_ws(".", "field_path", name).alias("field_path"), in_data.alias("in_data"), json_type.alias("json_type"), F.when(json_type == "object", value).alias("value"))
+        stored = materialize(named, "members")
+        found = stored.select(*base, "field_path", "json_type")
+        out = found if out is None else out.unionByName(found)
+        level = stored.where("json_type = 'object'").select(*base, "field_path", "in_data", jv.as_object(value).alias("members"))
+        depth += 1
+        if not level.limit(1).count():
+            break
+    per_file = out.groupBy(*base, "field_path", "json_type").agg(F.count(F.lit(1)).alias("n"))
+    return per_file.groupBy("source_name", "field_path", "json_type").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("n").alias("occurrences"),
+        F.min("ingestion_date").alias("first_date"), F.max("ingestion_date").alias("last_date"))

@@ -71,6 +71,11 @@ def _landed_day(ts) -> "F.Column":
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def landed_late() -> "F.Column":
+    """Whether a file landed on a later UTC day than the date it belongs to."""
+    return F.coalesce(_landed_day(F.col("modification_time")) > F.col("ingestion_date"), F.lit(False))
+
+
 def landing_delays(landed: DataFrame) -> DataFrame:
     """Per ingestion date and source: files landed, how many landed after their date, the longest delay.
 
@@ -103,3 +108,22 @@ def repeated_landings(landed: DataFrame) -> DataFrame:
     return digest.join(groups, key).select(
         "ingestion_date", "source_name", "path", F.col("copies").cast("bigint"), "original_path"
     )
+
+
+def backfill_plan(landed: DataFrame, audit: DataFrame) -> DataFrame:
+    """Per landed date, whether it must be run again: never loaded, stale or current.
+
+    ``audit`` holds one row per run. A date is stale when files landed after its
+    last successful run began. Runs shrink to one row a date before the join.
+    """
+    runs = audit.where(F.col("status") == "SUCCEEDED").groupBy(F.col("run_date").alias("ingestion_date")).agg(
+        F.max("start_time").alias("last_success_start"))
+    start = F.col("last_success_start")
+    dates = landed.select("ingestion_date", "modification_time").join(runs, "ingestion_date", "left").groupBy("ingestion_date").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.max("modification_time").alias("last_landed"),
+        F.max(start).alias("last_success_start"),
+        F.count_if(start.isNull() | (F.col("modification_time") > start)).alias("late_files"),
+    )
+    state = F.when(start.isNull(), "never_loaded").when(F.col("late_files") > 0, "stale").otherwise("current")
+    return dates.withColumn("state", state)
