@@ -31,7 +31,7 @@ ROWS = 8
 #: Share of the pairs at the least similarity that may have no band in common.
 MISSED = 3e-6
 #: Most shingles of one block in a comparison of blocks.
-BLOCK_SHINGLES = 1_500_000
+BLOCK_SHINGLES = 500_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # an odd multiplier, 2 ** 64 over the golden ratio
 
 
@@ -122,7 +122,7 @@ def joined(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> l
             continue
         waiting[seed] = False
         edge = [seed]
-        while edge:
+        while edge and waiting.any():  # once all are reached, nothing is left to link
             at = edge.pop()
             mine = number[first[at] : first[at] + size[at]]
             mine = mine[shared[mine]]

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,8 @@ END_ID = 1
 GROUP_DOCS = 8192
 #: Text that a task splits into words at a time.
 PORTION_CHARS = 1 << 20
+#: New words that are encoded at a time.
+AT_ONCE = 5_000
 TOKENIZER = "word_bpe_49k.json"
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -42,6 +45,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.room = Tokenizer.from_file(path), room
+        vocabulary = self.tokenizer.get_vocab()
+        self.is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_end[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -55,12 +61,28 @@ class WordEncoder:
             self.forget()
         new = [w for w in words if w not in self.number]
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)]
-            size = np.fromiter(map(len, found), np.int64, len(found))
+            plain, other = [], []
+            for word in new:
+                (plain if word.decode().lower().isalpha() else other).append(word)
+            found = [self._letters(plain[at : at + AT_ONCE]) for at in range(0, len(plain), AT_ONCE)]
+            found += [self._mixed(other[at : at + AT_ONCE]) for at in range(0, len(other), AT_ONCE)]
+            new = plain + other
             self.number.update(zip(new, range(len(self.size), len(self.size) + len(new))))
-            self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(size) - size])
-            self.size = np.concatenate([self.size, size])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, size.sum())])
+            self.size = np.concatenate([self.size, *(size for size, _ in found)])
+            self.first = np.cumsum(self.size) - self.size
+            self.ids = np.concatenate([self.ids, *(ids for _, ids in found)])
+
+    def _letters(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each word has, and all ids. Words of letters alone are encoded as one text: each ends with its only end-of-word id."""
+        ids = np.array(self.tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(self.is_end[ids])
+        # A letter that the tokenizer doesn't know as one only adds ends, so equal numbers mean one for each word.
+        return (np.diff(ends, prepend=-1), ids) if len(ends) == len(words) else self._mixed(words)
+
+    def _mixed(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        return size, np.fromiter(chain.from_iterable(found), np.uint32, size.sum())
 
     def encode(self, words: list[bytes]) -> np.ndarray:
         at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
