@@ -17,6 +17,7 @@ import datetime as dt
 import re
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,19 +142,21 @@ class Warehouse:
         columns stay the same. Tables without any data file yet are left out.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.path('_catalog')}'")
-        for name, path in tables.items():
-            df, full = self._read(path), f"{self.database}.{name}"
-            if df is None:
-                continue
-            known = self.spark.catalog.tableExists(full)
-            if known and self.spark.table(full).schema == df.schema:
-                self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
-            else:
-                self.spark.sql(f"DROP TABLE IF EXISTS {full}")
-                self.spark.catalog.createTable(full, path=path, source="parquet")
-            if self.spark.sql(f"DESCRIBE TABLE {full}").where("col_name = '# Partition Information'").count():
-                self.spark.catalog.recoverPartitions(full)
-            self.spark.catalog.refreshTable(full)
+        with ThreadPoolExecutor(8) as pool:  # each name waits for a few small catalog calls
+            list(pool.map(self._point, tables, tables.values()))
+
+    def _point(self, name: str, path: str) -> None:
+        df, full = self._read(path), f"{self.database}.{name}"
+        if df is None:
+            return
+        if self.spark.catalog.tableExists(full) and self.spark.table(full).schema == df.schema:
+            self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {full}")
+            self.spark.catalog.createTable(full, path=path, source="parquet")
+        if any(column.isPartition for column in self.spark.catalog.listColumns(full)):
+            self.spark.catalog.recoverPartitions(full)
+        self.spark.catalog.refreshTable(full)
 
     def table(self, name: str) -> DataFrame:
         """A registered table by its name."""

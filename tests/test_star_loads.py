@@ -143,5 +143,5 @@ def test_tables_of_the_daily_run_are_readable_by_name(spark):
     job.wh.publish(job.wh.table("silver_industry").limit(1), "silver/industry")
     job.register()
     assert job.wh.table("silver_industry").count() == 1  # the name follows the committed version
-    for name in preset.HISTORY_NAMES.values():
+    for name in set(preset.HISTORY_NAMES.values()) - {"late_files"}:  # written by the catch-up alone
         assert job.wh.table(name).count() > 0, name
