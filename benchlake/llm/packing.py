@@ -11,6 +11,7 @@ that are powers of two, which need no padding.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -30,14 +31,17 @@ PORTION_CHARS = 1 << 20
 #: New words that are encoded at a time.
 AT_ONCE = 5_000
 TOKENIZER = "word_bpe_49k.json"
+#: Where the tokenizer cuts a word in lower case: endings after an apostrophe, letters, single digits, and other signs.
+_PARTS = re.compile(rb"'(?:s|t|re|ve|m|ll|d)|[a-z]+|[0-9]|[^a-z0-9]+")
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
 class WordEncoder:
     """Token ids of whole texts, encoding each distinct word once.
 
-    For tokenizers that drop white space, so that a text's ids are those of its
-    words one after the other. At most ``room`` words are remembered.
+    For tokenizers that drop white space and case, so that a text's ids are those of its
+    words one after the other. Words with digits or signs are put together from
+    their parts. About ``room`` words are remembered.
     """
 
     def __init__(self, path: str, room: int = 1_000_000):
@@ -48,6 +52,7 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.is_end = np.zeros(max(vocabulary.values()) + 1, bool)
         self.is_end[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
@@ -59,33 +64,49 @@ class WordEncoder:
     def learn(self, words: set[bytes]) -> None:
         if len(self.number) + len(words) > self.room:
             self.forget()
-        new = [w for w in words if w not in self.number]
-        if new:
-            plain, other = [], []
-            for word in new:
-                (plain if word.decode().lower().isalpha() else other).append(word)
-            found = [self._letters(plain[at : at + AT_ONCE]) for at in range(0, len(plain), AT_ONCE)]
-            found += [self._mixed(other[at : at + AT_ONCE]) for at in range(0, len(other), AT_ONCE)]
-            new = plain + other
-            self.number.update(zip(new, range(len(self.size), len(self.size) + len(new))))
-            self.size = np.concatenate([self.size, *(size for size, _ in found)])
-            self.first = np.cumsum(self.size) - self.size
-            self.ids = np.concatenate([self.ids, *(ids for _, ids in found)])
-
-    def _letters(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """How many ids each word has, and all ids. Words of letters alone are encoded as one text: each ends with its only end-of-word id."""
+        single, other, cut = [], [], {}
+        for word in words:
+            if word in self.number:
+                continue
+            if word.isalpha() and word.islower():
+                single.append(word)
+            elif word.isascii() and not any(token in word for token in self.special):
+                cut[word] = _PARTS.findall(word.lower())
+            else:
+                (single if word.decode().lower().isalpha() else other).append(word)
+        parts = set(chain.from_iterable(cut.values())).difference(self.number, single)
+        single += parts
+        found = [self._single(single[at : at + AT_ONCE]) for at in range(0, len(single), AT_ONCE)]
+        found += [self._each(other[at : at + AT_ONCE]) for at in range(0, len(other), AT_ONCE)]
+        self._add(single + other, found)
+        cut = {word: found for word, found in cut.items() if word not in parts}
+        if cut:
+            at = np.fromiter(map(self.number.__getitem__, chain.from_iterable(cut.values())), np.int64)
+            starts = np.cumsum([0, *map(len, cut.values())])[:-1]
+            self._add(list(cut), [(np.add.reduceat(self.size[at], starts), self._ids(at))])
+
+    def _add(self, words: list[bytes], found: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        self.number.update(zip(words, range(len(self.size), len(self.size) + len(words))))
+        self.size = np.concatenate([self.size, *(size for size, _ in found)])
+        self.first = np.cumsum(self.size) - self.size
+        self.ids = np.concatenate([self.ids, *(ids for _, ids in found)])
+
+    def _single(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each word has, and all ids. Words that aren't cut are encoded as one text: each ends with its only end-of-word id."""
         ids = np.array(self.tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids, np.uint32)
         ends = np.flatnonzero(self.is_end[ids])
         # A letter that the tokenizer doesn't know as one only adds ends, so equal numbers mean one for each word.
-        return (np.diff(ends, prepend=-1), ids) if len(ends) == len(words) else self._mixed(words)
+        return (np.diff(ends, prepend=-1), ids) if len(ends) == len(words) else self._each(words)
 
-    def _mixed(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _each(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
         size = np.fromiter(map(len, found), np.int64, len(found))
         return size, np.fromiter(chain.from_iterable(found), np.uint32, size.sum())
 
     def encode(self, words: list[bytes]) -> np.ndarray:
-        at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        return self._ids(np.fromiter(map(self.number.__getitem__, words), np.int64, len(words)))
+
+    def _ids(self, at: np.ndarray) -> np.ndarray:
         size = self.size[at]
         shift = np.repeat(self.first[at] - (np.cumsum(size) - size), size)
         return self.ids[shift + np.arange(len(shift))]

@@ -9,7 +9,8 @@ import numpy as np
 from benchlake.llm import fingerprints, language_model, near_dedup, packing, token_counts, toxicity
 
 # Texts made up for these tests, odd ones included.
-ODD = ["", " ", "a ", "  a", "a  b   c", "\n \n a", " ▁a▁▁b▁", " " * 50 + "x" + " " * 50, "<s> </s>a", "\t a　b ", "é́ <|endoftext|> Σ", "x" * 5000]
+ODD = ["", " ", "a ", "  a", "a  b   c", "\n \n a", " ▁a▁▁b▁", " " * 50 + "x" + " " * 50, "<s> </s>a", "\t a　b ", "é́ <|endoftext|> Σ", "x" * 5000,
+       "Don't 'sample x's I'LL 3.14a-b's '' 's'", "<|endoftext|>a <|ENDOFTEXT|>b", "A,b;C--d'vex \x1cq a\x1db", "ÄB, Σας' ²½ a_b@c.de"]
 
 
 def test_sketches_agree_as_much_as_the_sets_are_alike():
@@ -126,3 +127,6 @@ def test_pieces_checksum_is_of_little_endian_ids():
     assert zlib.crc32(np.array([1], "<u4").tobytes()) == zlib.crc32(b"\x01\0\0\0")
 
 
+def test_packed_numbers_come_back():
+    for numbers in ([], [0], [0, 0], [1, 255, 256], [2**62, 0, 3]):
+        assert language_model.unpacked(language_model.packed(np.array(numbers, np.int64))).tolist() == numbers
