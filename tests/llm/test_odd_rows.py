@@ -1,7 +1,10 @@
 """Every corpus operator on nulls, empty and long texts, repeated rows, clashing columns and empty tables."""
 
+import math
 import os
 import random
+import zlib
+from collections import Counter
 
 import pytest
 
@@ -114,6 +117,18 @@ def test_scores(spark, docs):
     assert toxicity.drop_toxic(docs, labels).columns == docs.columns
 
 
+def test_base_scores_equal_a_plain_count(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "RANGE_KEYS", 3000)  # many ranges, several parts
+    texts = [(r[0], (r[1] or "").lower().split() + [""]) for r in ROWS]
+    held = [doc_id is not None and zlib.crc32(str(doc_id).encode()) % 5 == 1 for doc_id, _ in texts]
+    counts = Counter(w for (_, words), out in zip(texts, held) if not out for w in words)
+    level = math.log10(sum(counts.values()) + 0.5 * (len(counts) + 1))
+    want = [(d or 0, out, len(w), sum(x in counts for x in w), sum(counts.values()), sum(math.log10(counts[x] + 0.5) - level for x in w)) for (d, w), out in zip(texts, held)]
+    found = [(r.doc_id or 0, r.held_out, r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in language_model.score_texts(docs).collect()]
+    for a, b in zip(sorted(found), sorted(want), strict=True):
+        assert a[:5] == b[:5] and math.isclose(a[5], b[5], rel_tol=1e-9)
+
+
 def test_language_model_learns_which_rare_words_follow_each_other(spark):
     # Made-up texts of word pairs: every word is rare and has one ending, so only its neighbour tells it.
     rng = random.Random(7)
