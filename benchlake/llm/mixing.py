@@ -125,7 +125,8 @@ def mix(docs: DataFrame) -> DataFrame:
     """The documents as the mix takes them, with all their columns.
 
     A document comes once for each pass that takes words of it; the document at
-    the edge of a source's target is kept whole.
+    the edge of a source's target is kept whole. Texts that are null or have no
+    words are left out; rows without doc_id are mixed like all others.
     """
     taken = documents_taken(pieces(store(measured(docs), "sizes"))).where("taken > 0")
     copies = taken.groupBy("doc_id", "key").agg(F.sum(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("__mix_copies"))

@@ -149,9 +149,9 @@ def classes(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     Documents are linked when their sets of five-word shingles, without case,
     are at least ``percent`` % alike. component_id is the smallest doc_id that links
-    reach. Texts without words are linked with nothing. doc_id must be unique;
-    rows that repeat one count as one document, with the text that sorts first,
-    and rows without doc_id are left out.
+    reach. Texts without words are linked with nothing. doc_id should be unique:
+    rows that repeat one stand for one document with several texts, and what is
+    like any of them joins its group. Rows without doc_id are left out.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     rows = store(texts.mapInPandas(lambda b: _bands(b, bands_for(percent)), "doc_id long, n_shingles long, same binary, bands array<long>"), "sketches")

@@ -129,7 +129,11 @@ def scorer(classifier: Classifier) -> Callable[[Column], Column]:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are not judged toxic, with all their columns."""
+    """The documents that are not judged toxic, with all their columns.
+
+    A null text is scored like an empty one; doc_id only ties labels to the
+    texts that are learnt from, so rows without one are judged like all others.
+    """
     return docs.where(scorer(train(docs, labels))(F.col("text")) < 0.5)
 
 
