@@ -74,16 +74,17 @@ def schedule(targets: DataFrame, total: int, block_words: int = BLOCK_WORDS) ->
 
 
 def measured(docs: DataFrame, seed: int = 7) -> DataFrame:
-    """doc_id, source, size in words and ``key``, a seeded hash that shuffles the documents."""
+    """doc_id, source, size in words, ``key``, a seeded hash that shuffles the documents, and ``row``, which tells repeated rows apart."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long")
-    return docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id", "text", F.lit(seed)).alias("key"))
+    return docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id", "text", F.lit(seed)).alias("key"), F.monotonically_increasing_id().alias("row"))
 
 
 def pieces(rows: DataFrame, block_words: int = BLOCK_WORDS, repeats: int = REPEATS) -> DataFrame:
     """The mix of ``measured`` documents: one row for every piece that a slot takes.
 
     Adds source_size, target, ``start`` (where the document begins in its
-    source's shuffled stream), slot, and ``words`` taken by that slot. Documents
+    source's shuffled stream), ``pass`` (how often the stream had ended before),
+    slot, and ``words`` taken by that slot. Documents
     of which nothing is taken have one row with null slot and 0 words. A null
     text has size 0, and null is a source of its own. The blocks of a source too
     small for a slot of the schedule have a null slot and come last.
@@ -112,32 +113,33 @@ def pieces(rows: DataFrame, block_words: int = BLOCK_WORDS, repeats: int = REPEA
     cut = cut.withColumn("words", F.when(F.col("_rank").isNull(), 0).otherwise(words))
     slots = slots.select(F.col("source").alias("_source"), F.col("rank").alias("_slot_rank"), "slot")
     cut = cut.join(slots, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_rank") == F.col("_slot_rank")), "left")
-    return cut.select("doc_id", "key", "source", "size", "source_size", "target", "start", "slot", "words")
+    return cut.select("doc_id", "key", "row", "source", "size", "source_size", "target", "start", F.col("_pass").alias("pass"), "slot", "words")
 
 
 def documents_taken(cut: DataFrame) -> DataFrame:
-    """Sum the pieces of each document to ``taken``."""
-    keys = ["doc_id", "key", "source", "size", "source_size", "target", "start"]
-    return cut.groupBy(*keys).agg(F.sum("words").alias("taken"))
+    """Sum the pieces of each document to ``taken``, and list the ``slots`` of the mix that take them, in order."""
+    keys = ["doc_id", "key", "row", "source", "size", "source_size", "target", "start"]
+    return cut.groupBy(*keys).agg(F.sum("words").alias("taken"), F.array_sort(F.collect_list("slot")).alias("slots"))
 
 
-def mix(docs: DataFrame) -> DataFrame:
-    """The documents as the mix takes them, with all their columns.
+def mix(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The documents as the mix takes them, with all their columns, in the order of the schedule.
 
-    A document comes once for each pass that takes words of it; the document at
-    the edge of a source's target is kept whole. Texts that are null or have no
-    words are left out; rows without doc_id are mixed like all others.
+    A document comes once for each pass that takes words of it, where the first
+    slot of that pass stands; the document at the edge of a source's target is
+    kept whole. Any stretch of the rows so holds every source close to its
+    share. Texts that are null or have no words are left out; rows without
+    doc_id are mixed like all others.
     """
-    taken = documents_taken(pieces(store(measured(docs), "sizes"))).where("taken > 0")
-    copies = taken.groupBy("doc_id", "key").agg(F.sum(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("__mix_copies"))
-    copies = copies.select(F.col("doc_id").alias("__mix_id"), F.col("key").alias("__mix_key"), "__mix_copies")
-    rows = docs.withColumn("__mix_mix_key", F.xxhash64("doc_id", "text", F.lit(7)))
+    taken = pieces(store(measured(docs), "sizes"), block_words).where("words > 0")
+    copies = taken.groupBy("doc_id", "key", "row", "pass").agg(F.min("slot").alias("__mix_slot"), F.min("start").alias("__mix_start"))
+    copies = copies.select(F.col("doc_id").alias("__mix_id"), F.col("key").alias("__mix_key"), "__mix_slot", "__mix_start")
+    rows = docs.withColumn("__mix_mix_key", F.xxhash64("doc_id", "text", F.lit(7))).dropDuplicates(["doc_id", "__mix_mix_key"])
     rows = rows.join(copies, F.col("doc_id").eqNullSafe(F.col("__mix_id")) & (F.col("__mix_mix_key") == F.col("__mix_key")))
-    rows = rows.dropDuplicates(["doc_id", "__mix_mix_key"])
-    return rows.withColumn("__mix_copy", F.explode(F.sequence(F.lit(1), F.col("__mix_copies")))).select(*docs.columns)
+    return rows.orderBy(F.col("__mix_slot").asc_nulls_last(), "__mix_start", "__mix_key").select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """How many words the mix takes of every document, with its source's size and target."""
+    """How many words the mix takes of every document and in which slots, with its source's size and target."""
     rows = store(measured(documents(spark, root)), "sizes")
-    return documents_taken(pieces(rows)).select("doc_id", "size", "source_size", "target", "taken")
+    return documents_taken(pieces(rows)).select("doc_id", "size", "source_size", "target", "taken", "slots")
