@@ -1,9 +1,16 @@
-"""Licence notices in texts: lookup of shared word runs, then containment in a window.
+"""Licence notices in texts: MinHash bands retrieve templates, containment verifies them.
 
 A notice is known by its runs of five words, or by all its words where it has
-fewer. Every run of a text that some notice holds is looked up. Overlapping
-windows, long enough that every notice lies whole in one of them, then tell
-which share of a notice's runs stands together.
+fewer. Templates fall into scales by length, the powers of two. Each scale has
+overlapping windows of twice its length, so that every notice lies whole in one
+of them. A window's sketch is taken over the runs that templates of its scale
+know, as no other run can count for them. A template is a candidate where one
+of the sketch's minima is its own; then the exact share of its runs that stand
+in the window decides.
+
+A template that a window holds to four fifths makes up at least 0.19 of the
+window's and its own runs together, so all 64 bands miss it with a probability of at most 2 in a million.
+A short notice with nothing else around it is never missed.
 """
 
 from __future__ import annotations
@@ -66,7 +73,8 @@ NOTICES = [
 ]
 SHINGLE = 5
 CONTAINED = 0.8
-WINDOW = 128
+#: Sketches have so many minima, each a band by itself.
+BANDS = 64
 
 
 def _worded(df: DataFrame) -> DataFrame:
@@ -90,47 +98,63 @@ def _hits(width: int, keys: list[int]) -> Column:
     return F.transform(at, lambda i: F.struct(i.alias("at"), _run(i, width).alias("shingle")))
 
 
+def _bands(shingles: Column) -> Column:
+    """The MinHash sketch of an array of hashes."""
+    return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda i: F.array_min(F.transform(shingles, lambda h: F.xxhash64(h, i))))
+
+
 def templates(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
-    """template number, licence, width and shingles of each notice.
+    """template number, licence, width, scale and distinct shingles of each notice, from a few words to a whole licence.
 
-    A notice shorter than a shingle is one shingle of its own width. Notices
-    need at least one word and may hold at most half a window of shingles.
+    A notice shorter than a shingle is one shingle of its own width. The scale
+    is the least power of two that is not below the number of its word runs.
     """
     rows = _worded(spark.createDataFrame([(i, *n) for i, n in enumerate(notices)], "template int, licence string, text string"))
+    if rows.where(F.size("words") == 0).count():
+        raise ValueError("a notice needs words")
     shingles = F.transform(_starts(SHINGLE), lambda i: _run(i, SHINGLE))
     for width in range(1, SHINGLE):
         shingles = F.when(F.size("words") == width, F.array(_run(F.lit(0), width))).otherwise(shingles)
-    rows = rows.select("template", "licence", F.least(F.size("words"), F.lit(SHINGLE)).alias("width"), F.array_distinct(shingles).alias("shingles"))
-    if rows.where(~F.size("shingles").between(1, WINDOW // 2)).count():
-        raise ValueError(f"a notice needs words and may hold at most {WINDOW // 2} shingles; give longer texts in parts")
-    return rows
+    scale = F.pow(F.lit(2), F.ceil(F.log2(F.size(shingles).cast("double")))).cast("int")
+    return rows.select("template", "licence", F.least(F.size("words"), F.lit(SHINGLE)).alias("width"), scale.alias("scale"), F.array_distinct(shingles).alias("shingles"))
+
+
+def _windows(docs: DataFrame, known: DataFrame, keys: dict[int, set[int]]) -> DataFrame:
+    """row, doc_id, scale, start and hits (at, shingle) of every window with a run that templates of its scale know."""
+    hits = F.concat(*[_hits(width, sorted(keys[width])) for width in sorted(keys)])
+    rows = _worded(docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()))
+    rows = rows.select("row", "doc_id", F.explode(hits).alias("hit")).select("row", "doc_id", "hit.at", "hit.shingle")
+    rows = rows.join(F.broadcast(known.select("shingle", "scale").distinct()), "shingle")
+    last = F.floor(F.col("at") / F.col("scale")) * F.col("scale")
+    rows = rows.withColumn("start", F.explode(F.array_distinct(F.array(last, F.greatest(last - F.col("scale"), F.lit(0))))))
+    return rows.groupBy("row", "doc_id", "scale", "start").agg(F.collect_list(F.struct("at", "shingle")).alias("hits"))
 
 
 def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataFrame:
     """One row per document and licence: doc_id, licence, containment and first_word.
 
     containment is the share of the best-matching notice's shingles that stand
-    together in the text, at least 0.8; first_word is where the first window
-    with a match begins. Case and punctuation don't count. Null texts match
+    together in the text, at least 0.8; first_word is the number of the first
+    word, from 0, of the first match. Case and punctuation don't count. Null texts match
     nothing; rows that repeat a doc_id are reported together.
     """
     spark = docs.sparkSession
-    known = templates(spark, notices or NOTICES).collect()  # as many as there are notices
+    rows = templates(spark, notices or NOTICES).collect()  # as many as there are notices
     keys: dict[int, set[int]] = {}
-    for row in known:
+    for row in rows:
         keys.setdefault(row.width, set()).update(row.shingles)
-    held = spark.createDataFrame(
-        [(k, r.template, r.licence, len(r.shingles)) for r in known for k in r.shingles], "shingle long, template int, licence string, size int"
-    )
-    hits = F.concat(*[_hits(width, sorted(keys[width])) for width in sorted(keys)])
-    rows = _worded(docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()))
-    rows = rows.select("row", "doc_id", F.explode(hits).alias("hit")).select("row", "doc_id", "hit.at", "hit.shingle")
-    step = WINDOW // 2
-    last = F.floor(F.col("at") / step) * step
-    rows = rows.withColumn("start", F.explode(F.array_distinct(F.array(last, F.greatest(last - step, F.lit(0))))))
-    together = rows.join(F.broadcast(held), "shingle").groupBy("row", "doc_id", "start", "template", "licence", "size")
-    found = together.agg((F.size(F.collect_set("shingle")) / F.col("size")).alias("containment")).where(F.col("containment") >= CONTAINED)
-    return found.groupBy("doc_id", "licence").agg(F.max("containment").alias("containment"), F.min("start").alias("first_word"))
+    known = spark.createDataFrame(rows, "template int, licence string, width int, scale int, shingles array<long>")
+    held = known.select("template", "licence", "scale", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    bands = known.select("template", "scale", F.posexplode(_bands(F.col("shingles"))).alias("band", "low"))
+    place = ["row", "doc_id", "scale", "start"]
+    windows = _windows(docs, held, keys)
+    lows = windows.select(*place, "hits", F.posexplode(_bands(F.col("hits.shingle"))).alias("band", "low"))
+    candidates = lows.join(F.broadcast(bands), ["scale", "band", "low"]).groupBy(*place, "template").agg(F.first("hits").alias("hits"))
+    runs = candidates.select(*place, "template", F.explode("hits").alias("hit")).select(*place, "template", "hit.at", "hit.shingle")
+    together = runs.join(F.broadcast(held.drop("scale")), ["template", "shingle"]).groupBy(*place, "template", "licence", "size")
+    found = together.agg((F.size(F.collect_set("shingle")) / F.col("size")).alias("containment"), F.min("at").alias("at"))
+    found = found.where(F.col("containment") >= CONTAINED)
+    return found.groupBy("doc_id", "licence").agg(F.max("containment").alias("containment"), F.min("at").alias("first_word"))
 
 
 def license_notices(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from benchlake.llm import exact_dedup, fingerprints, language_model, license_scan, mixing, near_dedup, packing, secret_scan, token_counts, toxicity
@@ -75,6 +76,26 @@ def test_mix(docs):
     assert mixing.mix(docs).columns == docs.columns
 
 
+def test_mix_follows_the_schedule(spark):
+    # Made-up documents of 200 words: the weights 1, 2 and 3 ask for a sixth, a third and a half of every stretch.
+    rows = [(i, f"d{i} " * 200, "abc"[i % 3]) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    order = [r.source for r in mixing.mix(docs, block_words=200).collect()]
+    assert len(order) == 900
+    for start in range(0, 900, 60):
+        part = Counter(order[start : start + 60])
+        assert abs(part["a"] - 10) <= 3 and abs(part["b"] - 20) <= 3 and abs(part["c"] - 30) <= 3
+    cut = mixing.documents_taken(mixing.pieces(mixing.measured(docs), 200)).collect()
+    taken = sorted((slot, r.source) for r in cut for slot in r.slots)
+    edges = {"a": (0, 1 / 6), "b": (1 / 6, 1 / 2), "c": (1 / 2, 1)}
+    assert all(edges[source][0] <= (slot + 0.5) * 0.6180339887498949 % 1 < edges[source][1] for slot, source in taken)
+
+
+def test_repeated_rows_without_words_stay_apart_in_the_mix(spark):
+    docs = spark.createDataFrame([(1, ""), (1, ""), (2, "a b")], "doc_id long, text string").selectExpr("*", "'s' source")
+    assert sorted((r.doc_id, r.taken) for r in mixing.documents_taken(mixing.pieces(mixing.measured(docs))).collect()) == [(1, 0), (1, 0), (2, 2)]
+
+
 def test_secrets_and_licences(docs):
     spans = secret_scan.find_secrets(docs).collect()
     assert [(s.doc_id, s.kind, s.start, s.end) for s in spans if s.kind == "assign"] == [(None, "assign", 0, 29)]
@@ -91,7 +112,35 @@ def test_every_notice_is_found_and_told_from_the_others(spark):
 def test_short_notices_are_found(spark):
     rows = [(1, "(c) 2020 Somebody. All Rights Reserved."), (2, "all rights are reserved"), (3, "x " * 200 + "all rights reserved")]
     found = license_scan.find_notices(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert _by_id(found, "licence", "first_word") == {1: ("LicenseRef-All-Rights-Reserved", 0), 3: ("LicenseRef-All-Rights-Reserved", 128)}
+    assert _by_id(found, "licence", "first_word") == {1: ("LicenseRef-All-Rights-Reserved", 3), 3: ("LicenseRef-All-Rights-Reserved", 200)}
+
+
+def test_notices_equal_a_plain_search(spark):
+    # Made-up licences of 1 to 2,000 words, whole or with every n-th word changed, between other words.
+    rng = random.Random(8)
+    notices = [(f"L{n}", " ".join(f"n{rng.randrange(400)}" for _ in range(n))) for n in (1, 3, 5, 6, 12, 33, 300, 2000)]
+    runs = lambda words, width: [tuple(words[i : i + width]) for i in range(len(words) - width + 1)]
+    texts, want = [], set()
+    for i in range(120):
+        licence, notice = notices[i % len(notices)]
+        words, every = notice.split(), rng.choice([10**6, 60, 40, 9])
+        inside = [f"changed{k}" if k % every == every - 1 else w for k, w in enumerate(words)]
+        around = [[f"o{rng.randrange(400)}" for _ in range(rng.randrange(300))] for _ in range(2)]
+        texts.append((i, " ".join(around[0] + inside + around[1])))
+        for name, text in notices:
+            width = min(len(text.split()), 5)
+            known = set(runs(text.split(), width))
+            if len(known & set(runs(inside, width))) >= 0.8 * len(known):
+                want.add((i, name))
+    found = license_scan.find_notices(spark.createDataFrame(texts, "doc_id long, text string"), notices).collect()
+    assert {(r.doc_id, r.licence) for r in found} == want and len(want) > 60
+
+
+def test_notices_are_retrieved_by_their_bands(spark, monkeypatch):
+    text = spark.createDataFrame([(1, "Released under the MIT License")], "doc_id long, text string")
+    assert license_scan.find_notices(text).count() == 1
+    monkeypatch.setattr(license_scan, "_bands", lambda shingles: F.array().cast("array<long>"))
+    assert license_scan.find_notices(text).count() == 0
 
 
 def test_a_notice_of_one_run_is_found_among_any_other_words(spark):
