@@ -173,8 +173,8 @@ def business_key_id() -> Column:
     return key_id(*preset.BUSINESS_KEY)
 
 
-def stage_cells(bracket_cells: DataFrame, year_cells: DataFrame) -> DataFrame:
-    """Bag union of both cell kinds with source tag and business-key id, catch-alls removed."""
+def stage_cells(bracket_cells: DataFrame, year_cells: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Bag union of both cell kinds with source tag and business-key id, catch-alls removed; ``keep`` names further columns."""
     tagged = bracket_cells.withColumn("source_file", F.lit(preset.SOURCE_BRACKETS)).unionByName(
         year_cells.withColumn("source_file", F.lit(preset.SOURCE_YEARS))
     )
@@ -191,10 +191,11 @@ def stage_cells(bracket_cells: DataFrame, year_cells: DataFrame) -> DataFrame:
         F.col("source_year").cast("int"),
         F.col("source_file").cast("string"),
         F.col("ingestion_date").cast("date"),
+        *keep,
     )
 
 
-def staged_cells(landed: DataFrame) -> DataFrame:
-    """All staged cells of the landed documents, parsed once for both kinds."""
+def staged_cells(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """All staged cells of the landed documents; with ``keep`` ("path",) they name the file they are from."""
     docs = parse_documents(landed.where(F.col("source_name").isin(preset.SOURCE_BRACKETS, preset.SOURCE_YEARS)))
-    return stage_cells(flatten_brackets(docs), flatten_years(docs))
+    return stage_cells(flatten_brackets(docs), flatten_years(docs), keep)

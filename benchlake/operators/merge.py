@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import preset
-from ..functions.keys import all_of
+from ..functions.keys import all_of, key_id
 from ..functions.sequence import number_by_key
 from .flatten import STAGED_COLUMNS
 
@@ -190,6 +190,19 @@ def rejected_duplicates(staged: DataFrame, valid: DataFrame) -> DataFrame:
         "lowest_median", "highest_median", F.col("canonical.ingestion_date").alias("kept_date"))
 
 
+def fill_gaps(canonical: DataFrame, valid: DataFrame) -> DataFrame:
+    """The canonical table and, for business keys that it lacks, the newest valid cell of further sources.
+
+    ``valid`` names its source in ``source_name``; of several on one date, the
+    first in code-point order wins. Rows of the canonical table stay as they are.
+    """
+    newest = F.struct(-F.unix_date("ingestion_date"), "source_name", "p25", "median_multiple", "p75", "deal_count", "ingestion_date")
+    cells = valid.groupBy(*KEY).agg(F.min(newest).alias("cell")).select(*KEY, "cell.*").withColumn("valuation_id", key_id(*KEY))
+    known = canonical.select(*[F.col(c).alias(f"_{c}") for c in KEY])
+    new = cells.join(known, _null_safe(KEY, [f"_{c}" for c in KEY]), "left_anti").withColumnRenamed("source_name", "source_file")
+    return canonical.select(*STAGED_COLUMNS).unionByName(new.select(*STAGED_COLUMNS))
+
+
 class DuplicateKeyError(ValueError):
     """A merge source holds a business key more than once."""
 

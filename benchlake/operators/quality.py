@@ -80,14 +80,14 @@ def check_range(
     return df.withColumn("is_range_valid", flag.otherwise(F.lit(False)))
 
 
-def validate(staged: DataFrame) -> DataFrame:
-    """All six flags, ``key_count`` and ``is_valid``, the SQL AND of the flags."""
-    out = check_required(staged)
-    out = check_positive(out)
-    out = check_ordered(out)
-    out = check_min_sample(out)
-    out = check_unique(out)
-    out = check_range(out)
+def check_rows(staged: DataFrame) -> DataFrame:
+    """The five flags that a row decides by itself: all but uniqueness."""
+    return check_range(check_min_sample(check_ordered(check_positive(check_required(staged)))))
+
+
+def validate(staged: DataFrame, unique: Sequence[str] = ("ingestion_date", *preset.BUSINESS_KEY)) -> DataFrame:
+    """All six flags, ``key_count`` and ``is_valid``, the SQL AND of the flags; ``unique`` names the key that may not repeat."""
+    out = check_unique(check_rows(staged), unique)
     out = out.withColumn("is_valid", all_of([F.col(r) for r in preset.RULES]))
     cols = [c for c in staged.columns] + ["key_count", *preset.RULES, "is_valid"]
     return out.select(*cols)
@@ -106,9 +106,10 @@ def quality_report(
     executed_at: Column,
     dataset: str = preset.QUALITY_DATASET,
     threshold: float = preset.PASS_SCORE,
+    by: Sequence[str] = ("ingestion_date",),
 ) -> DataFrame:
-    """One report per ingestion date: counts, score rounded half-to-even, and the gate verdict."""
-    report = validated.groupBy("ingestion_date").agg(
+    """One report per ingestion date, or per value of ``by``: counts, score rounded half-to-even, and the gate verdict."""
+    report = validated.groupBy(*by).agg(
         F.count(F.lit(1)).alias("total_records"),
         F.count_if(F.col("is_valid")).alias("valid_records"),
         F.count_if(~F.col("is_unique_valid")).alias("duplicate_records"),
@@ -117,7 +118,7 @@ def quality_report(
     score = F.bround(F.try_divide(F.col("valid_records"), F.col("total_records")) * 100, 2)
     run = run_id if isinstance(run_id, Column) else F.lit(run_id)
     return report.select(
-        "ingestion_date",
+        *by,
         run.cast("string").alias("run_id"),
         F.lit(dataset).alias("dataset_name"),
         executed_at.cast("timestamp").alias("execution_timestamp"),

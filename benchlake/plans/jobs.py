@@ -191,16 +191,34 @@ class Job:
         self.wh.put_partitions(merge.merge_metrics(valid, dates), "history/merge_metrics")
         self.wh.publish(merge.canonical_from_valid(valid), "canonical", through=through)
 
-    def build_gold(self) -> DataFrame:
-        """Rebuild the four benchmark tables from the canonical table."""
-        cells = self.wh.current("canonical")
+    def build_gold(self, source: str = "canonical", folder: str = "gold") -> DataFrame:
+        """Rebuild the four benchmark tables in ``folder`` from the canonical table, or one like it."""
+        cells = self.wh.current(source)
         valuation = gold.industry_valuation(cells)
-        self.wh.publish(valuation, f"gold/{preset.GOLD_VALUATION}")
-        self.wh.publish(gold.valuation_trend(gold.yearly_multiples(cells)), f"gold/{preset.GOLD_TREND}")
-        self.wh.publish(gold.industry_ranking(cells), f"gold/{preset.GOLD_RANKING}")
-        self.wh.publish(gold.bracket_premium(self.wh.current(f"gold/{preset.GOLD_VALUATION}")),
-                        f"gold/{preset.GOLD_PREMIUM}")
-        return self.wh.current(f"gold/{preset.GOLD_VALUATION}")
+        self.wh.publish(valuation, f"{folder}/{preset.GOLD_VALUATION}")
+        self.wh.publish(gold.valuation_trend(gold.yearly_multiples(cells)), f"{folder}/{preset.GOLD_TREND}")
+        self.wh.publish(gold.industry_ranking(cells), f"{folder}/{preset.GOLD_RANKING}")
+        self.wh.publish(gold.bracket_premium(self.wh.current(f"{folder}/{preset.GOLD_VALUATION}")),
+                        f"{folder}/{preset.GOLD_PREMIUM}")
+        return self.wh.current(f"{folder}/{preset.GOLD_VALUATION}")
+
+    def onboard_sources(self) -> DataFrame:
+        """Judge the yearly cells of every further active source, and fill the canonical table's gaps from the valid ones.
+
+        The result is a table of its own with its own benchmark tables; the
+        canonical table stays as it is. Each source and date has a quality report.
+        """
+        files = self.landed.join(registry.further_sources(self.tables.source_registry), "source_name", "left_semi")
+        cells = flatten.exclude_catch_all(flatten.flatten_years(files, source=None, keep=("source_name", *flatten.BASE)))
+        unique = ("source_name", "ingestion_date", *preset.BUSINESS_KEY)
+        # Documents of further sources are built like those of the yearly source, so its rules hold.
+        judged = session.materialize(quality.validate(cells.withColumn("source_file", F.lit(preset.SOURCE_YEARS)), unique), "onboarded")
+        now = dt.datetime.now(dt.timezone.utc)
+        report = quality.quality_report(judged, f"{now:%Y%m%d_%H%M%S}", F.lit(now), by=unique[:2])
+        self.wh.put_partitions(report, "onboarding/quality", by=("ingestion_date", "source_name"))
+        self.wh.publish(merge.fill_gaps(self.wh.current("canonical"), judged.where("is_valid")), "onboarding/extended")
+        self.build_gold("onboarding/extended", "onboarding/gold")
+        return self.wh.current("onboarding/extended")
 
     def gold_table(self, name: str) -> DataFrame:
         return self.wh.current(f"gold/{name}")
@@ -453,6 +471,13 @@ def late_file_catchup(spark: SparkSession, root: str) -> DataFrame:
     return Job(spark, root, job.wh.root, landed=files).catch_up(late)
 
 
+def source_onboarding_run(spark: SparkSession, root: str) -> DataFrame:
+    """Fill the gaps of the canonical table from every further active source."""
+    job = Job(spark, root, name="onboarding")
+    job.replay()
+    return job.onboard_sources()
+
+
 def star_schema_refresh(spark: SparkSession, root: str, load_date=None) -> DataFrame:
     """Load dimensions and facts, publish them only without key or reference errors, register views."""
     return Job(spark, root, name="star").load_star(load_date=load_date).fact

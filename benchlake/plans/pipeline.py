@@ -47,6 +47,15 @@ class Pipeline:
     def valid(self) -> DataFrame:
         return quality.valid_rows(self.validated)
 
+    @cached_property
+    def traced(self) -> DataFrame:
+        """The staged cells with the path of the file that each is from."""
+        return self._keep(flatten.staged_cells(self.landed, keep=("path",)), "traced")
+
+    @cached_property
+    def traced_valid(self) -> DataFrame:
+        return quality.valid_rows(quality.validate(self.traced), self.traced.columns)
+
     @cached_property
     def canonical(self) -> DataFrame:
         return self._keep(merge.canonical_from_valid(self.valid), "canonical")

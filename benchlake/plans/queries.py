@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import preset, session
-from ..operators import audit, dimensions, flatten, gold, merge, quality, star, views
+from ..operators import audit, dimensions, flatten, gold, merge, quality, star, tracing, views
 from ..sources import documents, manifest, registry
 from ..sources.tables import Tables
 from .pipeline import Pipeline
@@ -178,9 +178,7 @@ def snapshot_diff(spark: SparkSession, root: str, from_date=DIFF_FROM, to_date=D
 def source_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Yearly benchmarks of further active sources against the canonical table on the same date."""
     p = Pipeline(spark, root)
-    active = registry.active_sources(p.tables.source_registry).where(
-        (F.col("file_type") == "JSON") & ~F.col("source_name").isin(preset.SOURCE_BRACKETS, preset.SOURCE_YEARS))
-    files = p.landed.join(active.select("source_name").distinct(), "source_name", "left_semi")
+    files = p.landed.join(registry.further_sources(p.tables.source_registry), "source_name", "left_semi")
     cells = flatten.flatten_years(files, source=None, keep=("source_name", *flatten.BASE))
     return merge.reconcile(flatten.exclude_catch_all(cells), p.valid)
 
@@ -191,6 +189,25 @@ def rejected_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return merge.rejected_duplicates(p.staged, p.valid)
 
 
+def benchmark_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """The landed file, document version and load run behind every current benchmark."""
+    p = Pipeline(spark, root)
+    return tracing.benchmark_lineage(p.traced_valid, p.landed, documents.document_metadata(p.landed), run_audit(spark, root))
+
+
+def suspicious_benchmarks(spark: SparkSession, root: str, factor: float = 2.0) -> DataFrame:
+    """Accepted benchmarks that lie far from what their key showed on other dates."""
+    return tracing.suspicious_benchmarks(Pipeline(spark, root).traced_valid, factor)
+
+
+def reissue_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmarks rejected as repeated that the last issue of their day can give back; stored ready to merge."""
+    p = Pipeline(spark, root)
+    stored = session.materialize(tracing.recovered_reissues(p.traced, p.landed, p.traced_valid), "recovered")
+    return stored.select(
+        "ingestion_date", *preset.BUSINESS_KEY, "p25", "median_multiple", "p75", "deal_count", "path", "copies", "would_update")
+
+
 # Benchmarks ----------------------------------------------------------------------------
 
 

@@ -20,6 +20,12 @@ def active_sources(registry: DataFrame) -> DataFrame:
     )
 
 
+def further_sources(registry: DataFrame) -> DataFrame:
+    """Names of the active JSON sources besides the two main ones."""
+    rows = active_sources(registry).where(F.col("file_type") == "JSON")
+    return rows.where(~F.col("source_name").isin(preset.SOURCE_BRACKETS, preset.SOURCE_YEARS)).select("source_name").distinct()
+
+
 def copy_action(load_type: Column, already_landed: Column) -> Column:
     """FULL always copies; INCREMENTAL copies only when that date's file is missing."""
     return (
