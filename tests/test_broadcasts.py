@@ -51,3 +51,7 @@ def small_broadcasts(spark):
 
 def test_ranking_as_of_a_date(spark, many_cells, small_broadcasts):
     assert queries.ranking_as_of(spark, many_cells, dt.date(2025, 6, 30)).count() == 18 * 50 * 12
+
+
+def test_snapshot_as_of_a_date(spark, many_cells, small_broadcasts):
+    assert queries.snapshot_as_of(spark, many_cells, dt.date(2025, 6, 30)).count() == 18 * 50 * 24
