@@ -172,7 +172,7 @@ def snapshot_as_of(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 
 def snapshot_diff(spark: SparkSession, root: str, from_date=DIFF_FROM, to_date=DIFF_TO) -> DataFrame:
     p = Pipeline(spark, root)
-    return merge.snapshot_diff(p.snapshot(from_date), p.snapshot(to_date))
+    return merge.snapshot_diff(*p.snapshots(from_date, to_date))
 
 
 def source_reconciliation(spark: SparkSession, root: str) -> DataFrame:

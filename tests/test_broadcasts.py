@@ -7,12 +7,14 @@ import random
 
 import pytest
 
+from benchlake import session
 from benchlake.plans import jobs, queries
+from benchlake.sources.store import Warehouse
 
 from .conftest import data_dir
 
 LANDED = "path string, source_name string, metadata_id bigint, ingestion_date date, modification_time timestamp, length bigint, content string"
-LIMITS = {"spark.sql.autoBroadcastJoinThreshold": "20k", "spark.sql.maxBroadcastTableSize": "1m"}
+THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
 
 def _document(rng, shard):
@@ -24,7 +26,7 @@ def _document(rng, shard):
 
 @pytest.fixture(scope="module")
 def many_cells(spark, tmp_path_factory):
-    """A dataset folder whose cells take far more room than a broadcast may."""
+    """A dataset folder whose cells take far more room than the threshold for broadcasts."""
     root, rng, rows = str(tmp_path_factory.mktemp("many-cells")), random.Random(5), []
     for i in range(24):
         day = dt.date(2024, 11, 1) + dt.timedelta(days=30 * (i % 6))
@@ -38,20 +40,47 @@ def many_cells(spark, tmp_path_factory):
     return root
 
 
-@pytest.fixture
-def small_broadcasts(spark):
-    """A limit on broadcasts that tables of cells exceed and small tables do not."""
-    before = {k: spark.conf.get(k) for k in LIMITS}
-    for k, v in LIMITS.items():
-        spark.conf.set(k, v)
+@pytest.fixture(autouse=True)
+def low_threshold(spark):
+    before = spark.conf.get(THRESHOLD)
+    spark.conf.set(THRESHOLD, "20k")
     yield
-    for k, v in before.items():
-        spark.conf.set(k, v)
+    spark.conf.set(THRESHOLD, before)
+
+
+def _broadcasts(df):
+    return "Broadcast" in df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def validated(monkeypatch):
+    """For each table of validated cells that a job stores: whether a broadcast was planned for it."""
+    seen, put, materialize = [], Warehouse.put_partitions, session.materialize
+
+    def watch_put(self, df, table, *args, **kwargs):
+        seen.extend([_broadcasts(df)] if table == jobs.CELLS else [])
+        return put(self, df, table, *args, **kwargs)
+
+    def watch_materialize(df, name="stage"):
+        seen.extend([_broadcasts(df)] if name == "onboarded" else [])
+        return materialize(df, name)
+
+    monkeypatch.setattr(Warehouse, "put_partitions", watch_put)
+    monkeypatch.setattr(session, "materialize", watch_materialize)
+    return seen
+
+
+def test_ranking_as_of_a_date(spark, many_cells):
+    ranking = queries.ranking_as_of(spark, many_cells, dt.date(2025, 6, 30))
+    assert not _broadcasts(ranking) and ranking.count() == 18 * 50 * 12
 
 
-def test_ranking_as_of_a_date(spark, many_cells, small_broadcasts):
-    assert queries.ranking_as_of(spark, many_cells, dt.date(2025, 6, 30)).count() == 18 * 50 * 12
+def test_snapshot_as_of_a_date(spark, many_cells):
+    snapshot = queries.snapshot_as_of(spark, many_cells, dt.date(2025, 6, 30))
+    assert not _broadcasts(snapshot) and snapshot.count() == 18 * 50 * 24
 
 
-def test_snapshot_as_of_a_date(spark, many_cells, small_broadcasts):
-    assert queries.snapshot_as_of(spark, many_cells, dt.date(2025, 6, 30)).count() == 18 * 50 * 24
+def test_difference_of_two_snapshots(spark, many_cells):
+    diff = queries.snapshot_diff(spark, many_cells)
+    assert not _broadcasts(diff)
+    assert dict(map(tuple, diff.groupBy("change").count().collect())) == {"unchanged": 9 * 50 * 24, "added": 9 * 50 * 24}
