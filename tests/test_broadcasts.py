@@ -84,3 +84,8 @@ def test_difference_of_two_snapshots(spark, many_cells):
     diff = queries.snapshot_diff(spark, many_cells)
     assert not _broadcasts(diff)
     assert dict(map(tuple, diff.groupBy("change").count().collect())) == {"unchanged": 9 * 50 * 24, "added": 9 * 50 * 24}
+
+
+def test_merge_of_the_last_date(spark, many_cells, validated):
+    assert jobs.canonical_merge_run(spark, many_cells).count() == 18 * 50 * 24
+    assert validated and not any(validated)
