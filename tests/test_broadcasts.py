@@ -94,3 +94,8 @@ def test_merge_of_the_last_date(spark, many_cells, validated):
 def test_daily_run(spark, many_cells, validated):
     assert jobs.daily_valuation_run(spark, many_cells).count() == 18 * 50 * 24
     assert validated and not any(validated)
+
+
+def test_backfill(spark, many_cells, validated):
+    assert jobs.history_backfill(spark, many_cells).count() == 18 * 50 * 24
+    assert validated and not any(validated)
