@@ -99,3 +99,9 @@ def test_daily_run(spark, many_cells, validated):
 def test_backfill(spark, many_cells, validated):
     assert jobs.history_backfill(spark, many_cells).count() == 18 * 50 * 24
     assert validated and not any(validated)
+
+
+def test_late_files(spark, many_cells, validated):
+    report = jobs.late_file_catchup(spark, many_cells).collect()
+    assert [(r.late_files, r.cells_gained, r.cells_lost) for r in report] == [(3, 3 * 50 * 24, 0)] * 3
+    assert validated and not any(validated)
