@@ -105,3 +105,9 @@ def test_late_files(spark, many_cells, validated):
     report = jobs.late_file_catchup(spark, many_cells).collect()
     assert [(r.late_files, r.cells_gained, r.cells_lost) for r in report] == [(3, 3 * 50 * 24, 0)] * 3
     assert validated and not any(validated)
+
+
+def test_rows_of_each_layer(spark, many_cells, validated):
+    rows = dict(map(tuple, jobs.layer_row_counts(spark, many_cells).collect()))
+    assert (rows["staging"], rows["canonical"]) == (3 * 50 * 24, 18 * 50 * 24)
+    assert validated and not any(validated)
