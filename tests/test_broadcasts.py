@@ -111,3 +111,8 @@ def test_rows_of_each_layer(spark, many_cells, validated):
     rows = dict(map(tuple, jobs.layer_row_counts(spark, many_cells).collect()))
     assert (rows["staging"], rows["canonical"]) == (3 * 50 * 24, 18 * 50 * 24)
     assert validated and not any(validated)
+
+
+def test_benchmarks_from_all_dates(spark, many_cells, validated):
+    assert jobs.silver_to_gold_run(spark, many_cells).count() == 0  # yearly cells have no bracket
+    assert validated and not any(validated)
