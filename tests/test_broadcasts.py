@@ -116,3 +116,8 @@ def test_rows_of_each_layer(spark, many_cells, validated):
 def test_benchmarks_from_all_dates(spark, many_cells, validated):
     assert jobs.silver_to_gold_run(spark, many_cells).count() == 0  # yearly cells have no bracket
     assert validated and not any(validated)
+
+
+def test_further_sources(spark, many_cells, validated):
+    assert jobs.source_onboarding_run(spark, many_cells).count() == 24 * 50 * 24
+    assert validated and not any(validated)
