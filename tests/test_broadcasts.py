@@ -121,3 +121,9 @@ def test_benchmarks_from_all_dates(spark, many_cells, validated):
 def test_further_sources(spark, many_cells, validated):
     assert jobs.source_onboarding_run(spark, many_cells).count() == 24 * 50 * 24
     assert validated and not any(validated)
+
+
+def test_rows_of_named_tables(spark, many_cells, validated):
+    rows = dict(map(tuple, jobs.table_counts(spark, many_cells).collect()))
+    assert rows["gold_industry_ranking"] == 18 * 50 * 12
+    assert validated and not any(validated)
