@@ -240,3 +240,16 @@ def test_a_replay_stopped_between_periods_resumes(spark, monkeypatch):
     assert job.merged_through() == job.landed_dates()[-1] and job.pending_dates() == []
     assert_same_rows(spark_rows(job.wh.current("canonical"), CELL_COLS),
                      spark_rows(Pipeline(spark, root).canonical, CELL_COLS))
+
+
+def test_stream_stores_each_date_in_one_file(spark):
+    job = jobs.Job(spark, data_dir("sf0.001"), name="test-stream-files")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")  # as with many cells, which fill many tasks
+    try:
+        snapshot_merge.run_to_completion(spark, data_dir("sf0.001"), job.wh, glob="landed_files.parquet")
+    finally:
+        spark.conf.set(coalesce, before)
+    cells = job.wh.read("stream/validated").select("ingestion_date", F.input_file_name())
+    assert cells.distinct().count() == cells.select("ingestion_date").distinct().count()
