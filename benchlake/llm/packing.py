@@ -14,6 +14,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -52,7 +53,8 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.is_end = np.zeros(max(vocabulary.values()) + 1, bool)
         self.is_end[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.has_special = re.compile(b"|".join(special) or b"(?!)").search
         self.forget()
 
     def forget(self) -> None:
@@ -62,15 +64,15 @@ class WordEncoder:
         self.ids = np.zeros(0, np.uint32)
 
     def learn(self, words: set[bytes]) -> None:
-        if len(self.number) + len(words) > self.room:
+        new = words.difference(self.number)
+        if len(self.number) + len(new) > self.room:
             self.forget()
+            new = words
         single, other, cut = [], [], {}
-        for word in words:
-            if word in self.number:
-                continue
+        for word in new:
             if word.isalpha() and word.islower():
                 single.append(word)
-            elif word.isascii() and not any(token in word for token in self.special):
+            elif word.isascii() and not self.has_special(word):
                 cut[word] = _PARTS.findall(word.lower())
             else:
                 (single if word.decode().lower().isalpha() else other).append(word)
@@ -112,6 +114,12 @@ class WordEncoder:
         return self.ids[shift + np.arange(len(shift))]
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str, changed: int) -> WordEncoder:
+    """The encoder of a process, so that its later tasks know the words of earlier ones; ``changed`` is the file's time."""
+    return WordEncoder(path)
+
+
 class FirstFit:
     """Bins of equal capacity; a tournament tree holds the most free room below each node."""
 
@@ -185,7 +193,7 @@ def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _rests(batches: Iterator[pd.DataFrame], path: str, length: int, end_id: int) -> Iterator[pd.DataFrame]:
-    encoder = WordEncoder(path)
+    encoder = _encoder(path, os.stat(path).st_mtime_ns)
     for batch in _portions(batches):
         texts = [(t or "").encode().split() for t in batch.text]
         encoder.learn(set().union(*texts))
