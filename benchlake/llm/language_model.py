@@ -66,7 +66,8 @@ def packed(numbers: np.ndarray) -> bytes:
     """Whole numbers from 0 on in few bytes: first all lowest bytes, then all next ones, as many as are needed."""
     width = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
     planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    return bytes([width]) + zlib.compress(planes.tobytes(), 1)
+    squeeze = zlib.compressobj(1, strategy=zlib.Z_RLE)  # only runs repeat here; looking for other matches costs room
+    return bytes([width]) + squeeze.compress(planes.tobytes()) + squeeze.flush()
 
 
 def unpacked(data: bytes) -> np.ndarray:

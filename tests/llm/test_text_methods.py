@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 
 from benchlake.llm import fingerprints, language_model, near_dedup, packing, token_counts, toxicity
 
@@ -130,3 +131,17 @@ def test_pieces_checksum_is_of_little_endian_ids():
 def test_packed_numbers_come_back():
     for numbers in ([], [0], [0, 0], [1, 255, 256], [2**62, 0, 3]):
         assert language_model.unpacked(language_model.packed(np.array(numbers, np.int64))).tolist() == numbers
+
+
+def test_packed_counts_take_little_room():
+    counts = np.random.default_rng(1).geometric(0.9, 100_000)  # 6,522 bytes by their entropy
+    assert len(language_model.packed(counts)) < 2 * 6_522
+
+
+def test_later_tasks_of_a_process_know_the_words_of_earlier_ones(monkeypatch):
+    learnt, add = [], packing.WordEncoder._add
+    monkeypatch.setattr(packing.WordEncoder, "_add", lambda self, words, found: (learnt.extend(words), add(self, words, found)))
+    rows = pd.DataFrame({"doc_id": [1, 2], "text": ["qzvortle quibblewump-77", "snarfblat qzvortle"]})  # words made up for this test
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    first, again = (pd.concat(packing._rests(iter([rows]), path, 2048, 1)) for _ in range(2))
+    assert first.equals(again) and learnt.count(b"qzvortle") == 1
