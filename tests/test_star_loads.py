@@ -9,6 +9,7 @@ from benchlake import preset
 from benchlake.operators import dimensions, merge, star, views
 from benchlake.plans import jobs, queries
 from benchlake.plans.pipeline import Pipeline
+from benchlake.sources.store import Warehouse
 
 from .conftest import data_dir
 from .frames import assert_same_rows, spark_rows
@@ -145,3 +146,16 @@ def test_tables_of_the_daily_run_are_readable_by_name(spark):
     assert job.wh.table("silver_industry").count() == 1  # the name follows the committed version
     for name in set(preset.HISTORY_NAMES.values()) - {"late_files"}:  # written by the catch-up alone
         assert job.wh.table(name).count() > 0, name
+
+
+def test_a_load_validates_its_cells_once(spark, monkeypatch):
+    """No table of the star is planned from cells that still have to be validated."""
+    again, stage = [], Warehouse.stage
+
+    def watch(self, df, *args):
+        again.append("_uk_" in df._jdf.queryExecution().optimizedPlan().toString())
+        return stage(self, df, *args)
+
+    monkeypatch.setattr(Warehouse, "stage", watch)
+    jobs.Job(spark, data_dir("sf0.001"), name="star-once").load_star()
+    assert again and not any(again)
