@@ -253,3 +253,16 @@ def test_stream_stores_each_date_in_one_file(spark):
         spark.conf.set(coalesce, before)
     cells = job.wh.read("stream/validated").select("ingestion_date", F.input_file_name())
     assert cells.distinct().count() == cells.select("ingestion_date").distinct().count()
+
+
+def test_replay_stores_each_date_in_one_file(spark):
+    job = jobs.Job(spark, data_dir("sf0.001"), name="test-replay-files")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")  # as with many cells, which fill many tasks
+    try:
+        job.replay()
+    finally:
+        spark.conf.set(coalesce, before)
+    cells = job.wh.read(jobs.CELLS).select("ingestion_date", F.input_file_name())
+    assert cells.distinct().count() == cells.select("ingestion_date").distinct().count()
